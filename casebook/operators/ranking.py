@@ -172,3 +172,44 @@ def with_next(
     for c in columns:
         joined = joined.withColumn(f"{prefix}{c}", F.when(same, F.col(f"{prefix}{c}")))
     return joined.drop("_nx_pos", *[f"_nx_g_{g}" for g in group])
+
+
+def cumulative_sums(
+    df: DataFrame,
+    order: Sequence[Column | str],
+    columns: Sequence[str],
+    prefix: str = "cum_",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Running sums of ``columns`` along a global ``order`` (inclusive of the row).
+
+    Rows are range-partitioned on ``order`` (which should be unique), summed
+    inside each partition, and shifted by the totals of earlier partitions: a
+    small table of one row per partition.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [_as_col(c) for c in order]
+    tagged = (
+        df.repartitionByRange(n_parts, *sort_cols)
+        .withColumn(_PID, F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    inside = Window.partitionBy(_PID).orderBy(*sort_cols).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    local = tagged.select(
+        "*", *[F.sum(F.col(c)).over(inside).alias(f"_cs_{c}") for c in columns]
+    )
+    totals = tagged.groupBy(_PID).agg(*[F.sum(F.col(c)).alias(f"_tot_{c}") for c in columns])
+    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        _PID,
+        *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in columns],
+    )
+    # One row per partition.
+    joined = local.join(F.broadcast(offsets), _PID)
+    for c in columns:
+        joined = joined.withColumn(f"{prefix}{c}", F.col(f"_cs_{c}") + F.col(f"_off_{c}"))
+    return joined.drop(_PID, *[f"_cs_{c}" for c in columns], *[f"_off_{c}" for c in columns])
