@@ -34,6 +34,8 @@ def _norm(v, digits):
         if math.isnan(v):
             return None
         return round(v, digits)
+    if hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0:
+        return tuple(_norm(x, digits) for x in v.tolist())
     if hasattr(v, "item"):
         v = v.item()
         if isinstance(v, float):
