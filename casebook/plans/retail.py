@@ -162,6 +162,15 @@ def _standardized_with_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return standardize(rfm_outlier_trim(spark, data_dir), RFM_COLUMNS).checkpoint(eager=True)
 
 
+
+def customer_neighbor_pairs(spark: SparkSession, data_dir: str, radius: float = 0.05) -> DataFrame:
+    """Pairs of trimmed customers within ``radius`` of each other on the RFM z-scores."""
+    from casebook.operators.neighbors import pairs_within
+
+    z = rfm_standardize(spark, data_dir).withColumnRenamed("customer_id", "customer")
+    return pairs_within(z, "customer", Z_COLUMNS, radius)
+
+
 def top_customers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` customers with the largest amount (a top-k, merged from per-task tops)."""
     order = [F.desc("amount"), F.asc("customer_id")]

@@ -92,3 +92,23 @@ def test_kmeans_laws(spark, sf001):
     d = ((x[:, None, :] - means[None]) ** 2).sum(axis=2)
     own = d[np.arange(len(x)), labels - 1]
     assert (own <= d.min(axis=1) + 1e-9).all()
+
+
+def test_neighbor_pairs_match_brute_force(spark, sf001):
+    import numpy as np
+
+    z = retail.rfm_standardize(spark, sf001).toPandas().dropna()
+    got = retail.customer_neighbor_pairs(spark, sf001, radius=0.2).toPandas()
+    pts = z[["amount_z", "frequency_z", "recency_z"]].values
+    ids = z.customer_id.values
+    d = np.sqrt(((pts[:, None, :] - pts[None, :, :]) ** 2).sum(-1))
+    want = {(int(ids[i]), int(ids[j])) for i, j in zip(*np.nonzero(d <= 0.2))
+            if ids[i] < ids[j]}
+    assert set(zip(got.customer_a.astype(int), got.customer_b.astype(int))) == want
+    assert (got.distance <= 0.2).all()
+
+
+def test_key_uniqueness_matches_sql(spark, odd):
+    from casebook.plans import quality
+
+    assert_same(quality.key_uniqueness(spark, odd), quality.KEY_UNIQUENESS_SQL, odd)
