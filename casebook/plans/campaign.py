@@ -214,6 +214,9 @@ class CampaignData:
             labelCol="label", featuresCol="features", numTrees=trees,
             featureSubsetStrategy="sqrt", maxDepth=30, minInstancesPerNode=1,
             maxBins=64, seed=seed, subsamplingRate=1.0, bootstrap=True,
+            # More trees' open nodes per pass over the rows, and node ids kept
+            # with the rows instead of re-walked from the root for deep trees.
+            maxMemoryInMB=2048, cacheNodeIds=True, checkpointInterval=10,
         )
         model = rf.fit(assembler.transform(self.train))
         return assembler, model
