@@ -35,6 +35,23 @@ def _emit(slots: np.ndarray):
 DRIVER_SUM_LIMIT = 4_000_000
 
 
+# Target size of one partition of a design table read once per iteration.
+PARTITION_BYTES = 64 * 1024 * 1024
+
+
+def right_sized(df: DataFrame, values_per_row: int) -> DataFrame:
+    """Merge the partitions of a written or checkpointed table to about 64 MB each.
+
+    Iterative fits read their table once per step and emit one partial per
+    partition, so a small table spread over many partitions costs many
+    partials for nothing. ``coalesce`` merges partitions without a shuffle.
+    """
+    rows = df.count()
+    wanted = max(1, int(np.ceil(rows * max(values_per_row, 1) * 8 / PARTITION_BYTES)))
+    current = df.rdd.getNumPartitions()
+    return df.coalesce(wanted) if wanted < current else df
+
+
 def sum_partials(df: DataFrame, fn, size: int) -> np.ndarray:
     """Run ``fn`` over every partition (it yields slot/value batches) and add the slots.
 

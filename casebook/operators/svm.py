@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casebook.operators.moments import _emit, sum_partials
+from casebook.operators.moments import _emit, right_sized, sum_partials
 
 
 def _matrix(batch: pa.RecordBatch, column: str, width: int) -> np.ndarray:
@@ -164,7 +164,7 @@ def fit_linear_svm(
     width = len(df.select(features).first()[0])
     m = len(configs) * len(classes)
     cols = [features, label] + ([fold] if fold else [])
-    data = df.select(*cols)
+    data = right_sized(df.select(*cols), width + 2)
     # Columns are centred on their means: with an unpenalised bias the optimal
     # weights are unchanged, and the problem is far better conditioned
     # (pixel backgrounds sit near one).
