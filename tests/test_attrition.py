@@ -31,3 +31,15 @@ def test_separated_classes_stay_finite(spark):
     assert fit.loglik <= 0
     (null,) = data.fit([[]])
     assert abs(null.beta[0] - np.log(y.mean() / (1 - y.mean()))) < 1e-6
+
+
+def test_model_laws_at_larger_scale(spark, data_root):
+    model = attrition.AttritionModel(spark, f"{data_root}/sf0.1")
+    table = model.fit.table()
+    assert all(r["p_value"] <= 0.05 for r in table[1:])
+    aics = [e["aic"] for e in model.log if e["phase"] == "stepwise"]
+    assert all(b <= a + 1e-9 for a, b in zip(aics, aics[1:]))
+    n_test = model.test.count()
+    for r in model.cutoffs().collect():
+        assert r["tp"] + r["fp"] + r["tn"] + r["fn"] == n_test
+        assert abs(r["auc"] - (r["sensitivity"] + r["specificity"]) / 2) < 1e-12
