@@ -232,6 +232,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, weights: Weights) -> DataFrame
             close = similarities(batch.column("left"), batch.column("right"), shared.value) >= SIMILARITY
             yield batch.select(["a", "b"]).filter(pa.array(close))
 
+    # Few rows take part in later passes; then Spark can send their numbers to the texts instead of moving these.
+    texts = texts.join(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "row", "left_semi")
     left = texts.select(F.col("row").alias("a"), F.col("text").alias("left"))
     right = texts.select(F.col("row").alias("b"), F.col("text").alias("right"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
@@ -262,6 +264,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     entries = bands.select("row", "bands", F.explode("bands").alias("band"))
     crowded = entries.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("lead")).filter("n > 1")
     entries = saved(entries.join(saved(crowded, "near-crowded"), "band"), "near-entries")
+    texts = saved(texts.join(entries.select("row").distinct(), "row", "left_semi"), "near-texts")
     links = tried = None
     roots = None
     order = 1
