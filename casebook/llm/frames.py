@@ -18,7 +18,7 @@ def extended(schema: StructType, **types: str) -> StructType:
     """A copy of ``schema`` with more fields; any field may be null."""
     out = StructType([StructField(f.name, f.dataType) for f in schema])
     for name, kind in types.items():
-        out = out.add(name, kind)
+        out = StructType([*out, *StructType.fromDDL(f"`{name}` {kind}")])
     return out
 
 

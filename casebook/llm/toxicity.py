@@ -197,13 +197,13 @@ class AttentionGRU:
         return out
 
 
-def train_toxicity(texts: pa.Array, toxic: np.ndarray, rounds: int = 8, size: int = 128, seed: int = 0) -> AttentionGRU:
-    """Fit the network to texts labelled 0 or 1 as a whole."""
+def train_toxicity(texts: pa.Array, toxic: np.ndarray, rounds: int = 8, seed: int = 0) -> AttentionGRU:
+    """Fit the network to texts labelled 0 or 1 as a whole, in batches of 128 or a sixteenth of them."""
     model, draw = AttentionGRU(seed), np.random.default_rng(seed)
     batch = WordBatch(*text_buffer(texts))
     if not len(batch.windows):
         return model
-    adam = Adam(model.parameters, 0.01)
+    adam, size = Adam(model.parameters, 0.015), min(128, len(toxic) // 16 + 1)
     weight = np.where(toxic == 1, 0.5 / max(toxic.mean(), 1e-9), 0.5 / max(1 - toxic.mean(), 1e-9)).astype(np.float32)
     for done in range(rounds):
         adam.rate = 0.015 * (1 - done / rounds)
