@@ -11,19 +11,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _try(col: Column, fmt: str) -> Column:
-    return F.try_to_timestamp(col, F.lit(fmt)).cast("timestamp_ntz")
+def _wall_clock(text: Column, pattern: str, order: str) -> Column:
+    """The time whose parts are the pattern's groups, in ``order`` (of ``YMDhms``).
 
-
-def _ntz(col: Column, fmt: str) -> Column:
-    return F.to_timestamp_ntz(col, F.lit(fmt))
+    Built from its parts, so an hour that the session's zone skips stays as written.
+    """
+    part = {name: F.regexp_extract(text, pattern, i).try_cast("int") for i, name in enumerate(order, 1)}
+    seconds = F.coalesce(part["s"], F.lit(0)) if "s" in part else F.lit(0)
+    made = F.try_make_timestamp_ntz(
+        part["Y"], part["M"], part["D"], part["h"], part["m"], seconds.cast("decimal(16,6)")
+    )
+    return F.when(text.rlike(pattern), made)
 
 
 def parse_month_first(col: Column) -> Column:
     """``M/D/YYYY H:MM`` on a 24-hour clock, e.g. ``2/1/2019 7:48``; null if it does not fit."""
-    text = F.trim(col)
-    ok = text.rlike(r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$")
-    return F.when(ok, F.try_to_timestamp(text, F.lit("M/d/yyyy H:mm"))).cast("timestamp_ntz")
+    return _wall_clock(F.trim(col), r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$", "MDYhm")
 
 
 def parse_day_first(col: Column) -> Column:
@@ -32,20 +35,15 @@ def parse_day_first(col: Column) -> Column:
     ``D/M/YYYY H:MM`` (no padding, no seconds) or ``DD-MM-YYYY HH:MM:SS``.
     Missing seconds are zero.
     """
-    text = F.trim(col)
-    slash = text.rlike(r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}(:\d{2})?$")
-    dash = text.rlike(r"^\d{1,2}-\d{1,2}-\d{4} \d{1,2}:\d{2}(:\d{2})?$")
-    unified = F.regexp_replace(text, "-", "/")
-    with_seconds = F.when(
-        F.size(F.split(unified, ":")) == 2, F.concat(unified, F.lit(":00"))
-    ).otherwise(unified)
-    parsed = F.try_to_timestamp(with_seconds, F.lit("d/M/yyyy H:m:s"))
-    return F.when(slash | dash, parsed).cast("timestamp_ntz")
+    rest = r"(\d{4}) (\d{1,2}):(\d{2})(?::(\d{2}))?$"
+    return F.coalesce(
+        *[_wall_clock(F.trim(col), rf"^(\d{{1,2}}){sep}(\d{{1,2}}){sep}{rest}", "DMYhms") for sep in "/-"]
+    )
 
 
 def parse_ymd_hms(col: Column) -> Column:
     """``YYYY-MM-DD HH:MM:SS`` badge times; null if it does not fit."""
-    return F.try_to_timestamp(col, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    return _wall_clock(col, r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$", "YMDhms")
 
 
 def minutes_between(start: Column, end: Column) -> Column:

@@ -214,8 +214,8 @@ def roc_auc(scored: DataFrame, score: str, label: str) -> DataFrame:
     cum = cumulative_sums(hist, [F.desc("s")], ["pos"])
     return cum.agg(
         safe_ratio(
-            F.sum(F.col("neg") * (F.col("cum_pos") - F.col("pos") + F.col("pos") / 2.0)),
-            F.sum("pos") * F.sum("neg"),
+            F.sum(F.col("neg").cast("double") * (F.col("cum_pos") - F.col("pos") / 2.0)),
+            F.sum("pos").cast("double") * F.sum("neg"),
         ).alias("auc")
     )
 
@@ -234,7 +234,7 @@ def confusion_multiclass(pairs: DataFrame, actual: str, predicted: str) -> DataF
     pred_tot = counts.groupBy(F.col("predicted").alias("cls")).agg(F.sum("count").alias("pred_n"))
     act_tot = counts.groupBy(F.col("actual").alias("cls")).agg(F.sum("count").alias("act_n"))
     margins = act_tot.join(pred_tot, "cls", "full").fillna(0)
-    chance = margins.agg(F.sum(F.col("act_n") * F.col("pred_n")).alias("_pe_num"))
+    chance = margins.agg(F.sum(F.col("act_n").cast("double") * F.col("pred_n")).alias("_pe_num"))
     from casebook.operators.ranking import attach_scalars
 
     enriched = counts.select(

@@ -13,57 +13,20 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark.sql import SparkSession
 
 from casebook.operators.moments import cross_products
 
 ALIAS_TOLERANCE = 1e-9
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 400):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        de = d * c
-        h *= de
-        if abs(de - 1.0) < 1e-15:
-            break
-    return h
-
-
-def incomplete_beta(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta function I_x(a, b)."""
-    if x <= 0:
-        return 0.0
-    if x >= 1:
-        return 1.0
-    lbeta = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-    front = math.exp(lbeta + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
-
-
 def t_two_sided_p(t: float, df: float) -> float:
     """Two-sided p-value of Student's t with ``df`` degrees of freedom."""
     if df <= 0 or not math.isfinite(t):
-        return float("nan") if not math.isfinite(t) else float("nan")
-    return incomplete_beta(df / 2.0, 0.5, df / (df + t * t))
+        return float("nan")
+    jvm = SparkSession.active().sparkContext._jvm
+    student = jvm.org.apache.commons.math3.distribution.TDistribution(float(df))
+    return 2.0 * student.cumulativeProbability(-abs(float(t)))
 
 
 def normal_two_sided_p(z: float) -> float:
@@ -216,14 +179,12 @@ def vif(m: Moments, terms: Sequence[str]) -> dict[str, float]:
             out.update(vif(m, rest))
         return {t: out[t] for t in terms}
     corr = c / np.outer(d, d)
-    try:
-        inv = np.linalg.inv(corr)
-        vals = np.diag(inv)
-    except np.linalg.LinAlgError:
-        vals = np.full(len(terms), np.inf)
-    out = {}
-    for t, v in zip(terms, vals):
-        out[t] = float(v) if v > 0 and np.isfinite(v) else float("inf")
+    # Only terms in a combination that adds up to nothing are explained in full by others.
+    size, axes = np.linalg.eigh(corr)
+    void = size <= 1e-10 * size.max()
+    tied = (axes[:, void] ** 2).sum(1) > 1e-8
+    vals = (axes[:, ~void] ** 2 / size[~void]).sum(1)
+    out = {t: float("inf") if full else float(v) for t, v, full in zip(terms, vals, tied)}
     return out
 
 

@@ -176,6 +176,8 @@ def attrition_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     model = AttritionModel(spark, data_dir)
     out = run_folder(spark, "attrition_logistic")
     write_table(model.log_frame(), f"{out}/selection_log")
+    # Means, deviations, levels and coefficients: all that scoring needs but a chosen cutoff.
+    spark.createDataFrame([(model.meta(0.5),)], "meta string").write.json(f"{out}/scoring")
     return model.coefficient_frame()
 
 

@@ -397,6 +397,17 @@ def campaign_top_features(spark: SparkSession, data_dir: str, trees: int = 500)
     data = CampaignData(spark, data_dir)
     _, model = data.forest(trees)
     ranked = _importances(data, model)
+    fit = data.logistic([p for p, _ in ranked[:6]])
+    cutoff, _ = data.ks_cutoff(fit)
+    test = data.test_confusion(probability(fit.terms, fit.beta), cutoff)
+    counts = [test[c] for c in ("tp", "fp", "tn", "fn")]
+    error = (test["fp"] + test["fn"]) / sum(counts) if sum(counts) else None
+    write_table(
+        spark.createDataFrame(
+            [(cutoff, *counts, error)], "cutoff double, tp long, fp long, tn long, fn long, error_rate double"
+        ),
+        f"{run_folder(spark, 'campaign_top_features')}/top_six_test",
+    )
     return spark.createDataFrame(
         [(p, i + 1, v, i < 6) for i, (p, v) in enumerate(ranked)],
         "predictor string, rank int, importance double, in_top_six boolean",

@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
@@ -246,24 +246,39 @@ def holdout_models(design: CarDesign) -> dict:
     return out
 
 
-def repeated_holdout_frame(design: CarDesign, fit: OlsFit, seeds=RESAMPLE_SEEDS) -> DataFrame:
+def repeated_holdout_frame(
+    design: CarDesign, fit: OlsFit, seeds=RESAMPLE_SEEDS, buckets: int = 4096
+) -> DataFrame:
     """Per seed: the 30% of cars outside the seed's 70% split, scored by one fixed model.
 
-    All seeds go through one exact ranking: rows are repeated once per seed
-    (the seed count is fixed) and positioned inside their seed.
+    Counts by bucket of hash value tell in which bucket each seed's split ends.
+    Only that bucket's cars are ranked; all others are summed where they are read.
     """
     spark = design.table.sparkSession
-    scored = design.table.select(
-        KEY, F.col(RESPONSE).cast("double").alias("_a"), prediction(fit).alias("_p")
-    )
     seeds = list(seeds)
-    per_seed = scored.select(
-        "*", F.explode(F.array(*[F.lit(s) for s in seeds])).alias("seed")
-    ).withColumn("_u", uniform_hash_seeded(F.col("seed"), F.col(KEY)))
-    positioned = with_positions(per_seed, [F.col("_u"), F.col(KEY)], ["seed"], "_pos")
-    n = design.table.count()
-    keep = math.floor(0.7 * n + 1e-9)
-    sample = positioned.where(F.col("_pos") >= F.lit(keep))
+    hashed = (
+        design.table.select(KEY, F.col(RESPONSE).cast("double").alias("_a"), prediction(fit).alias("_p"))
+        .select("*", F.explode(F.array(*[F.lit(s) for s in seeds])).alias("seed"))
+        .withColumn("_u", uniform_hash_seeded(F.col("seed"), F.col(KEY)))
+        .withColumn("_b", F.floor(F.col("_u") * buckets))
+    )
+    keep = math.floor(0.7 * design.table.count() + 1e-9)
+    upto = Window.partitionBy("seed").orderBy("_b")
+    ends = (
+        hashed.groupBy("seed", "_b")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_upto", F.sum("_n").over(upto))
+        .where(F.col("_upto") > keep)
+        .groupBy("seed")
+        .agg(F.min(F.struct("_b", (F.lit(keep) - F.col("_upto") + F.col("_n")).alias("_in"))).alias("_end"))
+    )
+    # One row per seed.
+    placed = hashed.join(F.broadcast(ends), "seed")
+    rank = F.row_number().over(Window.partitionBy("seed").orderBy("_u", KEY))
+    last = placed.where(F.col("_b") == F.col("_end._b")).withColumn("_r", rank)
+    sample = placed.where(F.col("_b") > F.col("_end._b")).select("seed", "_a", "_p").unionByName(
+        last.where(F.col("_r") > F.col("_end._in")).select("seed", "_a", "_p")
+    )
     got = sample.groupBy("seed").agg(
         F.count(F.lit(1)).alias("rows"), F.pow(F.corr("_a", "_p"), 2).alias("r2")
     )
@@ -476,7 +491,10 @@ def price_holdout_r2(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_repeated_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     design = CarDesign(load_cars(spark, data_dir))
     models = holdout_models(design)
-    return repeated_holdout_frame(design, models["no_brand"]["fit"])
+    out = run_folder(spark, "price_repeated_holdout")
+    per_seed = write_table(repeated_holdout_frame(design, models["no_brand"]["fit"]), f"{out}/per_seed")
+    write_table(repeated_holdout_summary(per_seed), f"{out}/summary")
+    return per_seed
 
 
 def repeated_holdout_summary(per_seed: DataFrame) -> DataFrame:
