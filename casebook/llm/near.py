@@ -261,7 +261,10 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     copies = saved(copies.join(firsts, ["same0", "same1"]).select("row", "first"), "near-copies")
     weights = _common_shingles(texts)
     bands = saved(_bands(texts, weights), "near-bands").join(copies.filter("row = first").select("row"), "row")
-    entries = bands.select("row", "bands", F.explode("bands").alias("band"))
+    # Each entry takes along two other bands, by which the texts of a band are put in order.
+    entries = bands.select("row", "bands", F.posexplode("bands").alias("i", "band")).select(
+        "row", "band", *[F.col("bands")[(F.col("i") + step) % BANDS].alias(f"by{step}") for step in (1, 8)]
+    )
     crowded = entries.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("lead")).filter("n > 1")
     entries = saved(entries.join(saved(crowded, "near-crowded"), "band"), "near-entries")
     texts = saved(texts.join(entries.select("row").distinct(), "row", "left_semi"), "near-texts")
@@ -269,7 +272,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     roots = None
     order = 1
     while True:
-        member = entries.select("band", "row", "lead", F.col("bands")[order % BANDS].alias("by"), F.col("bands")[(order + 7) % BANDS].alias("then"))
+        by = [F.xxhash64(F.lit(order // 2), f"by{step}") for step in ((1, 8) if order % 2 else (8, 1))]
+        member = entries.select("band", "row", "lead", by[0].alias("by"), by[1].alias("then"))
         if roots is None:
             member = member.withColumn("root", F.col("row"))
         else:
