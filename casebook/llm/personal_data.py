@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.llm.frames import extended
@@ -313,19 +313,23 @@ def personal_data(docs: DataFrame, model: Tagger, text: str = "text") -> DataFra
     return rows.mapInArrow(find, extended(rows.drop("text").schema, base=spans, added=spans))
 
 
+def _of_kind(spans: Column | str, kind: str) -> Column:
+    return F.filter(spans, lambda s: s["kind"] == kind)
+
+
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's personal data, counted by kind and listed."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = personal_data(docs, fit_tagger(docs))
 
-    def listed(spans):
-        by_kind = [F.array_sort(F.filter(spans, lambda s, k=k: s["kind"] == k)) for k in KINDS]
+    def listed(spans: Column) -> Column:
+        by_kind = [F.array_sort(_of_kind(spans, k)) for k in KINDS]
         texts = F.transform(F.concat(*by_kind), lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string")))
         return F.array_join(texts, ",")
 
     return found.select(
         "doc.doc_id",
-        *[F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS],
+        *[F.size(_of_kind("base", k)).cast("long").alias(f"n_{k}") for k in KINDS],
         F.sha2(listed(F.col("base")).cast("binary"), 256).alias("base_sha256"),
         listed(F.concat("base", "added")).alias("spans"),
     )

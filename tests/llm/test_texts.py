@@ -158,3 +158,10 @@ def test_language_model_scores(spark):
     for context in (b"abr", b"zzz", b"xab"):
         every = (int.from_bytes(context, "big") << 8) + np.arange(256)
         assert math.isclose((10.0 ** trees(every)).sum(), 1, rel_tol=1e-4)
+
+
+def test_personal_data_of_rows(spark):
+    # The address is made up.
+    docs = spark.createDataFrame([(1, "é a.b@mail.example.com"), (2, None), (3, "plain")], "doc_id long, text string")
+    found = personal_data.personal_data(docs, personal_data.fit_tagger(docs)).select("doc.doc_id", "base").collect()
+    assert {r.doc_id: [tuple(s) for s in r.base] for r in found} == {1: [("email", 2, 22)], 2: [], 3: []}
