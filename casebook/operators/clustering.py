@@ -76,19 +76,72 @@ def _partial_sums(columns: list[str], centres: list[np.ndarray]):
     return run
 
 
-def _seed_centres(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """k-means++ seeding on a bounded sample."""
-    first = rng.integers(len(sample))
-    chosen = [sample[first]]
-    d2 = ((sample - chosen[0]) ** 2).sum(axis=1)
+def _assigned(data: DataFrame, columns: list[str], centres: list[np.ndarray]) -> list:
+    """Rows, squared error and coordinate sums of every cluster of every configuration."""
+    return (
+        data.mapInArrow(_partial_sums(columns, centres), _PARTIAL_SCHEMA)
+        .groupBy("config", "cluster")
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum("sse").alias("sse"),
+            F.array(*[F.sum(F.col("sums")[j]) for j in range(len(columns))]).alias("sums"),
+        )
+        .collect()
+    )
+
+
+def _far_rows(columns: list[str], centres: np.ndarray, rate: float):
+    """Draw each row with a probability of ``rate`` times its squared distance to ``centres``."""
+
+    def run(batches):
+        for batch in batches:
+            x = np.column_stack(
+                [batch.column(c).to_numpy(zero_copy_only=False).astype(float) for c in columns]
+            )
+            d2 = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).min(axis=1)
+            drawn = batch.column("_draw").to_numpy(zero_copy_only=False) < rate * d2
+            yield batch.select(columns).filter(pa.array(drawn))
+
+    return run
+
+
+def _candidates(
+    data: DataFrame, columns: list[str], key: Column, k: int, seed: int, rounds: int = 5
+) -> tuple[np.ndarray, np.ndarray]:
+    """Candidate centres drawn over all rows, and the number of rows nearest to each.
+
+    Every round draws about ``2 k`` rows, far ones more likely than near ones,
+    so the driver holds a few hundred rows whatever the size of the table.
+    """
+    first = data.orderBy(uniform_hash(seed, key), *columns).select(*columns).first()
+    chosen = np.array([first], dtype=float)
+    schema = ", ".join(f"`{c}` double" for c in columns)
+    step = 0
+    while True:
+        weights = np.zeros(len(chosen))
+        spread = 0.0
+        for r in _assigned(data, columns, [chosen]):
+            weights[r["cluster"]] = r["n"]
+            spread += r["sse"]
+        if spread <= 0 or (step >= rounds and len(chosen) >= k):
+            return chosen[weights > 0], weights[weights > 0]
+        step += 1
+        drawn = data.select(*columns, uniform_hash(seed + step, key).alias("_draw")).mapInArrow(
+            _far_rows(columns, chosen, 2 * k / spread), schema
+        )
+        chosen = np.unique(np.vstack([chosen, *[np.array([r], float) for r in drawn.collect()]]), axis=0)
+
+
+def _seed_centres(
+    candidates: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator
+) -> np.ndarray:
+    """k-means++ seeding on weighted candidates."""
+    chosen = [candidates[rng.choice(len(candidates), p=weights / weights.sum())]]
+    d2 = ((candidates - chosen[0]) ** 2).sum(axis=1)
     for _ in range(1, k):
-        total = d2.sum()
-        if total <= 0:
-            idx = rng.integers(len(sample))
-        else:
-            idx = rng.choice(len(sample), p=d2 / total)
-        chosen.append(sample[idx])
-        d2 = np.minimum(d2, ((sample - sample[idx]) ** 2).sum(axis=1))
+        chance = weights * d2
+        chosen.append(candidates[rng.choice(len(candidates), p=chance / chance.sum())])
+        d2 = np.minimum(d2, ((candidates - chosen[-1]) ** 2).sum(axis=1))
     return np.array(chosen, dtype=float)
 
 
@@ -100,72 +153,44 @@ def multi_kmeans(
     max_iter: int = 50,
     seed: int = 7,
     key: str | None = None,
-    sample_rows: int = 20000,
 ) -> list[KMeansRun]:
     """Best-of-``starts`` Lloyd k-means for each k in ``ks``; one pass per iteration.
 
-    Starting centres are k-means++ draws from a hash sample of at most
-    ``sample_rows`` rows. Returns the best run (lowest within-cluster sum of
+    Starting centres come from candidates drawn over all rows. A run moves its
+    centres at most ``max_iter`` times, and its squared error is that of the
+    centres it returns. Returns the best run (lowest within-cluster sum of
     squares, all clusters non-empty when possible) for each k.
     """
     columns = list(columns)
-    data = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).dropna()
-    total = data.count()
-    if total == 0:
+    values = [F.col(c).cast("double").alias(c) for c in columns]
+    row_key = F.col(key) if key else F.xxhash64(*columns)
+    data = df.select(*values, row_key.alias("_key")).dropna(subset=columns)
+    if data.isEmpty():
         return []
-    frac = min(1.0, sample_rows / total)
-    key_col = F.col(key) if key else F.monotonically_increasing_id()
-    sample_df = df.select(*[F.col(c).cast("double").alias(c) for c in columns], key_col.alias("_k"))
-    sample_df = sample_df.dropna().where(uniform_hash(seed, F.col("_k")) < F.lit(frac))
-    sample = np.array(sample_df.select(*columns).collect(), dtype=float)
-    if len(sample) == 0:
-        sample = np.array(data.limit(sample_rows).collect(), dtype=float)
+    candidates, weights = _candidates(data, columns, F.col("_key"), max(ks), seed)
+    data = data.select(*columns)
     rng = np.random.default_rng(seed)
-    configs: list[tuple[int, int]] = []
-    centres: list[np.ndarray] = []
-    for k in ks:
-        kk = min(k, len(np.unique(sample, axis=0)))
-        for s in range(starts):
-            configs.append((k, s))
-            centres.append(_seed_centres(sample, max(kk, 1), rng))
-    active = [True] * len(centres)
-    last_sse = [np.zeros(len(c)) for c in centres]
-    last_n = [np.zeros(len(c)) for c in centres]
-    for _ in range(max_iter + 1):
-        partial = data.mapInArrow(_partial_sums(columns, centres), _PARTIAL_SCHEMA)
-        rows = (
-            partial.groupBy("config", "cluster")
-            .agg(
-                F.sum("n").alias("n"),
-                F.sum("sse").alias("sse"),
-                F.array(
-                    *[F.sum(F.col("sums")[j]).alias(f"s{j}") for j in range(len(columns))]
-                ).alias("sums"),
-            )
-            .collect()
-        )
-        new = [c.copy() for c in centres]
-        sse = [np.zeros(len(c)) for c in centres]
-        cnt = [np.zeros(len(c)) for c in centres]
-        for r in rows:
-            i, j = r["config"], r["cluster"]
-            sse[i][j] = r["sse"]
-            cnt[i][j] = r["n"]
-            new[i][j] = np.array(r["sums"]) / r["n"]
-        moved = False
-        for i in range(len(centres)):
-            last_sse[i], last_n[i] = sse[i], cnt[i]
-            if active[i]:
-                if np.allclose(new[i], centres[i], rtol=0, atol=1e-12):
-                    active[i] = False
-                else:
-                    moved = True
-                    centres[i] = new[i]
-        if not moved:
+    configs = [(k, s) for k in ks for s in range(starts)]
+    centres = [_seed_centres(candidates, weights, min(k, len(candidates)), rng) for k, _ in configs]
+    sse = [np.zeros(len(c)) for c in centres]
+    sizes = [np.zeros(len(c)) for c in centres]
+    active = list(range(len(centres)))
+    for step in range(max_iter + 1):
+        moved = {i: centres[i].copy() for i in active}
+        for i in active:
+            sse[i][:], sizes[i][:] = 0, 0
+        for r in _assigned(data, columns, [centres[i] for i in active]):
+            i, j = active[r["config"]], r["cluster"]
+            sse[i][j], sizes[i][j] = r["sse"], r["n"]
+            moved[i][j] = np.array(r["sums"]) / r["n"]
+        active = [i for i in active if not np.allclose(moved[i], centres[i], rtol=0, atol=1e-12)]
+        if not active or step == max_iter:
             break
+        for i in active:
+            centres[i] = moved[i]
     best: dict[int, KMeansRun] = {}
     for i, (k, s) in enumerate(configs):
-        run = KMeansRun(k, s, centres[i], float(last_sse[i].sum()), last_n[i])
+        run = KMeansRun(k, s, centres[i], float(sse[i].sum()), sizes[i])
         full = bool((run.sizes > 0).all())
         cur = best.get(k)
         cur_full = cur is not None and bool((cur.sizes > 0).all())

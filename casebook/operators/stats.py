@@ -1,9 +1,9 @@
 """Exact order statistics and descriptive statistics.
 
 Quantiles interpolate linearly between order statistics at the 0-based
-position ``(n - 1) p``. They are computed from exact global positions
-(see ``ranking.with_positions``), so no task ever holds all distinct values
-of a column, as an exact ``percentile`` aggregate would.
+position ``(n - 1) p``. They are computed from running counts over the distinct
+values, which are spread over tasks; no task ever holds all distinct values of
+a column, as an exact ``percentile`` aggregate would.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casebook.operators.ranking import with_positions
+from casebook.operators.ranking import attach_scalars, cumulative_sums
 
 
 def long_values(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -23,54 +23,70 @@ def long_values(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ())
     )
 
 
-def quantiles(
-    df: DataFrame,
-    value: str,
-    probs: Sequence[float],
-    by: Sequence[str] = (),
-    tie_key: str | None = None,
-) -> DataFrame:
+def _value_ranks(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """``(*by, _value, _from, _to, _size)``: the 0-based ranks each distinct value takes in its group.
+
+    Equal values are counted before anything is sorted, so a value that holds
+    most of the rows is one row here. Nulls are left out.
+    """
+    counts = (
+        df.select(*by, F.col(value).cast("double").alias("_value"))
+        .where(F.col("_value").isNotNull())
+        .groupBy(*by, "_value")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    summed = cumulative_sums(counts, [*by, "_value"], ["_n"], "_upto")
+    groups = summed.groupBy(*by).agg(
+        F.min(F.col("_upto_n") - F.col("_n")).alias("_start"), F.sum("_n").alias("_size")
+    )
+    # One row per group: broadcast.
+    joined = summed.join(F.broadcast(groups), list(by)) if by else attach_scalars(summed, groups)
+    end = F.col("_upto_n") - F.col("_start")
+    return joined.select(*by, "_value", (end - F.col("_n")).alias("_from"), end.alias("_to"), "_size")
+
+
+def _holds(rank: Column) -> Column:
+    return (rank >= F.col("_from")) & (rank < F.col("_to"))
+
+
+def quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per ``by`` group, nulls left out.
 
     Returns ``(*by, p, quantile)``, one row per group and probability. The
-    groups should be few (columns, classes); the position step is one range
-    shuffle for all of them.
+    groups should be few (columns, classes).
     """
-    base = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_q_v"))
-    order = [F.col("_q_v")]
-    positioned = with_positions(base, order, list(by), "_q_pos")
-    sizes = base.groupBy(*by).agg(F.count(F.lit(1)).alias("_q_n"))
-    wanted = (
-        sizes.select(*by, "_q_n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
-        .withColumn("_q_at", (F.col("_q_n") - 1).cast("double") * F.col("p"))
-        .withColumn("_q_lo", F.floor(F.col("_q_at") + F.lit(1e-9)).cast("long"))
-        .withColumn("_q_lo", F.least(F.col("_q_lo"), F.col("_q_n") - 1))
-        .withColumn("_q_hi", F.least(F.col("_q_lo") + 1, F.col("_q_n") - 1))
-        .withColumn("_q_frac", F.greatest(F.col("_q_at") - F.col("_q_lo"), F.lit(0.0)))
-    )
-    needed = wanted.select(*by, F.explode(F.array("_q_lo", "_q_hi")).alias("_q_pos")).distinct()
-    # needed has at most groups x probabilities x 2 rows.
-    picked = positioned.join(F.broadcast(needed), [*by, "_q_pos"]).select(*by, "_q_pos", "_q_v")
-    lo = picked.withColumnRenamed("_q_pos", "_q_lo").withColumnRenamed("_q_v", "_q_vlo")
-    hi = picked.withColumnRenamed("_q_pos", "_q_hi").withColumnRenamed("_q_v", "_q_vhi")
-    out = wanted.join(lo, [*by, "_q_lo"]).join(hi, [*by, "_q_hi"])
-    return out.select(
-        *by,
-        "p",
-        (F.col("_q_vlo") + F.col("_q_frac") * (F.col("_q_vhi") - F.col("_q_vlo"))).alias(
-            "quantile"
-        ),
+    last = F.col("_size") - 1
+
+    def spot(p: Column) -> Column:
+        return last.cast("double") * p
+
+    def low(p: Column) -> Column:
+        return F.least(F.floor(spot(p) + F.lit(1e-9)).cast("long"), last)
+
+    def high(p: Column) -> Column:
+        return F.least(low(p) + 1, last)
+
+    wanted = F.array(*[F.lit(float(p)) for p in probs])
+    p = F.col("p")
+    found = (
+        _value_ranks(df, value, by)
+        .select("*", F.explode(F.filter(wanted, lambda q: _holds(low(q)) | _holds(high(q)))).alias("p"))
+        .groupBy(*by, "p")
+        .agg(
+            F.max(F.when(_holds(low(p)), F.col("_value"))).alias("_low"),
+            F.max(F.when(_holds(high(p)), F.col("_value"))).alias("_high"),
+            F.max(F.greatest(spot(p) - low(p), F.lit(0.0))).alias("_share"),
+        )
     )
+    between = F.col("_low") + F.col("_share") * (F.col("_high") - F.col("_low"))
+    return found.select(*by, "p", between.alias("quantile"))
 
 
-def order_statistics(
-    df: DataFrame, value: str, ranks: DataFrame, by: Sequence[str] = ()
-) -> DataFrame:
-    """Values at given 0-based ascending ranks: ``ranks`` has ``(*by, rank)``."""
-    base = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_o_v"))
-    positioned = with_positions(base, [F.col("_o_v")], list(by), "rank")
-    return positioned.join(F.broadcast(ranks), [*by, "rank"]).select(
-        *by, "rank", F.col("_o_v").alias("value")
+def order_statistics(df: DataFrame, value: str, ranks: Sequence[int]) -> DataFrame:
+    """``(rank, value)`` at the given 0-based ascending ranks."""
+    wanted = F.array(*[F.lit(int(r)).cast("long") for r in ranks])
+    return _value_ranks(df, value, ()).select(
+        F.explode(F.filter(wanted, _holds)).alias("rank"), F.col("_value").alias("value")
     )
 
 
@@ -122,8 +138,7 @@ def tukey_hinges(df: DataFrame, value: str) -> tuple[float, float, int]:
 
     lo_ranks = {math.floor(d) - 1, math.ceil(d) - 1}
     hi_ranks = {n - math.floor(d), n - math.ceil(d)}
-    spark = df.sparkSession
-    ranks = spark.createDataFrame([(int(r),) for r in sorted(lo_ranks | hi_ranks)], "rank long")
+    ranks = sorted(lo_ranks | hi_ranks)
     got = {r["rank"]: r["value"] for r in order_statistics(df, value, ranks).collect()}
     lower = sum(got[r] for r in (math.floor(d) - 1, math.ceil(d) - 1)) / 2.0
     upper = sum(got[r] for r in (n - math.floor(d), n - math.ceil(d))) / 2.0
