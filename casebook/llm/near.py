@@ -138,19 +138,25 @@ def _common_shingles(texts: DataFrame) -> Weights:
 
     A task reports the shingles found in more than a fifth of ``COMMON`` of the
     texts it has at hand; a shingle that is common overall loses at most that
-    share of its count.
+    share of its count. Reports travel as one array for each range of keys.
     """
+    total = texts.count()
+    ranges = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = np.linspace(0, float(1 << 52), ranges + 1).astype(_U)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, seen = [], 0, 0
 
         def report() -> pa.RecordBatch:
             keys, times = np.unique(np.concatenate(held), return_counts=True) if held else (np.zeros(0, _U),) * 2
             often = times > COMMON / 5 * seen
-            # The number of texts travels under a key that no shingle has.
-            return pa.RecordBatch.from_arrays(
-                [pa.array(np.append(keys[often].astype(np.int64), -1)), pa.array(np.append(times[often].astype(np.int64), seen))],
-                ["key", "texts"],
+            keys, times = keys[often].view(np.int64), times[often].astype(np.int32)
+            ends = np.searchsorted(keys, edges.view(np.int64)).astype(np.int32)
+            found = pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(ranges, dtype=np.int32)), *[pa.ListArray.from_arrays(pa.array(ends), pa.array(v)) for v in (keys, times)]],
+                ["range", "keys", "texts"],
             )
+            return found.filter(pa.array(np.diff(ends) > 0))
 
         for batch in batches:
             data, offsets = text_buffer(batch.column("text"))
@@ -163,12 +169,17 @@ def _common_shingles(texts: DataFrame) -> Weights:
                     held, size, seen = [], 0, 0
         yield report()
 
-    counts = saved(
-        texts.select("text").mapInArrow(count, "key long, texts long").groupBy("key").agg(F.sum("texts").alias("texts")),
-        "shingle-counts",
+    reports = texts.select("text").mapInArrow(count, "range int, keys array<long>, texts array<int>")
+    # Grouping by range and key needs no exchange beyond that of the arrays.
+    found = (
+        reports.repartition("range")
+        .select("range", F.inline(F.arrays_zip("keys", "texts")).alias("key", "texts"))
+        .groupBy("range", "key")
+        .agg(F.sum("texts").alias("texts"))
+        .filter(F.col("texts") >= COMMON * 0.8 * total)
+        .select("key", "texts")
+        .toPandas()
     )
-    total = (counts.filter("key = -1").first() or [0, 0])[1]
-    found = counts.filter((F.col("key") >= 0) & (F.col("texts") >= COMMON * 0.8 * total)).toPandas()
     share = np.maximum(found["texts"].to_numpy() / max(total, 1), COMMON)
     weight = (1 - np.log(share)) / (1 - np.log(COMMON))
     return Weights(Lookup(found["key"].to_numpy()), np.append(np.maximum(weight, LEAST_WEIGHT), 1.0))
