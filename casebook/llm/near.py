@@ -47,6 +47,8 @@ BANDS, BAND_SLOTS = 25, 5
 COMMON = 1e-3
 #: The least weight of a shingle, against 1 for a rare one.
 LEAST_WEIGHT = 0.5
+#: Texts that a task counts shingles over, where partitions are smaller.
+TASK_TEXTS = 10_000
 
 _SLOTS = BANDS * BAND_SLOTS
 _HASH = np.uint64((1 << 52) - 1)
@@ -138,11 +140,10 @@ def _common_shingles(texts: DataFrame) -> Weights:
 
     A task reports the shingles found in more than a fifth of ``COMMON`` of the
     texts it has at hand; a shingle that is common overall loses at most that
-    share of its count. Reports travel as one array for each range of keys.
+    share of its count. Small partitions are read together, as among few texts
+    every shingle looks common.
     """
     total = texts.count()
-    ranges = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    edges = np.linspace(0, float(1 << 52), ranges + 1).astype(_U)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, seen = [], 0, 0
@@ -150,13 +151,9 @@ def _common_shingles(texts: DataFrame) -> Weights:
         def report() -> pa.RecordBatch:
             keys, times = np.unique(np.concatenate(held), return_counts=True) if held else (np.zeros(0, _U),) * 2
             often = times > COMMON / 5 * seen
-            keys, times = keys[often].view(np.int64), times[often].astype(np.int32)
-            ends = np.searchsorted(keys, edges.view(np.int64)).astype(np.int32)
-            found = pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(ranges, dtype=np.int32)), *[pa.ListArray.from_arrays(pa.array(ends), pa.array(v)) for v in (keys, times)]],
-                ["range", "keys", "texts"],
+            return pa.RecordBatch.from_arrays(
+                [pa.array(keys[often].astype(np.int64)), pa.array(times[often].astype(np.int64))], ["key", "texts"]
             )
-            return found.filter(pa.array(np.diff(ends) > 0))
 
         for batch in batches:
             data, offsets = text_buffer(batch.column("text"))
@@ -164,20 +161,18 @@ def _common_shingles(texts: DataFrame) -> Weights:
                 keys = weighted_sets(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])[1]
                 held.append(keys)
                 size, seen = size + len(keys), seen + b - a
-                if size > 8_000_000:
+                if size > 5_000_000:
                     yield report()
                     held, size, seen = [], 0, 0
         yield report()
 
-    reports = texts.select("text").mapInArrow(count, "range int, keys array<long>, texts array<int>")
-    # Grouping by range and key needs no exchange beyond that of the arrays.
     found = (
-        reports.repartition("range")
-        .select("range", F.inline(F.arrays_zip("keys", "texts")).alias("key", "texts"))
-        .groupBy("range", "key")
+        texts.select("text")
+        .coalesce(total // TASK_TEXTS + 1)
+        .mapInArrow(count, "key long, texts long")
+        .groupBy("key")
         .agg(F.sum("texts").alias("texts"))
         .filter(F.col("texts") >= COMMON * 0.8 * total)
-        .select("key", "texts")
         .toPandas()
     )
     share = np.maximum(found["texts"].to_numpy() / max(total, 1), COMMON)
