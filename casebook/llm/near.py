@@ -49,6 +49,10 @@ COMMON = 1e-3
 LEAST_WEIGHT = 0.5
 #: Texts that a task counts shingles over, where partitions are smaller.
 TASK_TEXTS = 10_000
+#: Counters by which rare shingles are told from frequent ones among texts left to compare.
+COUNTERS = 1 << 18
+#: Texts with the same leading shingle that a task compares with the others at a time.
+KEY_TEXTS = 1000
 
 _SLOTS = BANDS * BAND_SLOTS
 _HASH = np.uint64((1 << 52) - 1)
@@ -245,6 +249,82 @@ def _verified(pairs: DataFrame, texts: DataFrame, weights: Weights) -> DataFrame
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 
 
+def _shingle_counts(texts: DataFrame) -> np.ndarray:
+    """About how many of ``texts`` hold a shingle, at its key modulo ``COUNTERS``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            data, offsets = text_buffer(batch.column("text"))
+            for a, b in row_slices(offsets):
+                keys = weighted_sets(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])[1]
+                np.add.at(total, (keys % _U(COUNTERS)).astype(np.int64), 1)
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["at", "n"])
+
+    found = texts.select("text").mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+    out = np.zeros(COUNTERS, np.int32)
+    out[found["at"].to_numpy()] = np.minimum(found["n"].to_numpy(), np.iinfo(np.int32).max)
+    return out
+
+
+def _leading_shingles(texts: DataFrame, weights: Weights) -> DataFrame:
+    """``(row, root, key, weight, weight_left, size, size_left)``: the shingles by which similar texts meet.
+
+    All texts list their shingles in one order, rare ones first. The first one
+    that two texts share has all that they share at or after it. So a text can
+    leave out those after which too little is left for ``SIMILARITY``, by weight
+    (``weight_left`` of ``weight``) and by number (``size_left`` of ``size``).
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((weights, _shingle_counts(texts)))
+
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, often = shared.value
+        for batch in batches:
+            data, offsets = text_buffer(batch.column("text"))
+            for a, b in row_slices(offsets):
+                rows, keys, times = weighted_sets(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+                order = np.lexsort((keys, often[(keys % _U(COUNTERS)).astype(np.int64)], rows))
+                keys, weight = keys[order], (times * weights(keys))[order]
+                counts = np.bincount(rows, minlength=b - a)
+                columns, keep = [], np.zeros(len(keys), bool)
+                for each in (weight, np.ones(len(keys))):
+                    whole = sum_by_row(each, counts)
+                    before = np.cumsum(each) - each - np.repeat(np.cumsum(whole) - whole, counts)
+                    whole = np.repeat(whole, counts)
+                    keep |= whole - before >= (SIMILARITY - 1e-6) * whole
+                    columns += [whole, whole - before]
+                own = batch.slice(a, b - a).select(["row", "root"]).take(pa.array(rows[keep]))
+                yield pa.RecordBatch.from_arrays(
+                    [*own.columns, pa.array(keys[keep].astype(np.int64)), *(pa.array(c[keep]) for c in columns)],
+                    ["row", "root", "key", "weight", "weight_left", "size", "size_left"],
+                )
+
+    return texts.select("row", "root", "text").mapInArrow(
+        lead, "row long, root long, key long, weight double, weight_left double, size double, size_left double"
+    )
+
+
+def _possible_pairs(texts: DataFrame, weights: Weights) -> DataFrame:
+    """``(a, b)``: all pairs of ``texts (row, root, text)`` of different roots that can be similar enough."""
+    leading = saved(_leading_shingles(texts, weights), "near-leading")
+    # Texts of a key's largest class are only compared with the others, never among themselves.
+    keys = (
+        leading.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("key").agg(F.max_by("root", F.struct("n", "root")).alias("main"), (F.sum("n") - F.max("n")).alias("others"))
+        .filter("others > 0")
+    )
+    leading = saved(leading.join(saved(keys, "near-keys"), "key"), "near-leading")
+    parts = F.expr(f"others div {KEY_TEXTS} + 1")
+    left = leading.filter("root != main").withColumn("part", F.pmod(F.xxhash64("row"), parts)).alias("l")
+    right = leading.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).alias("r")
+    least = SIMILARITY / (1 + SIMILARITY) - 1e-6
+    enough = " or ".join(f"least(l.{c}_left, r.{c}_left) >= {least} * (l.{c} + r.{c})" for c in ("weight", "size"))
+    once = "l.root != r.root and (r.root = r.main or l.row < r.row)"
+    met = left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.part") == F.col("r.part")) & F.expr(f"{once} and ({enough})"))
+    return met.select(F.least("l.row", "r.row").alias("a"), F.greatest("l.row", "r.row").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``(doc, class_id, class_size, kept)`` for every row of ``docs``.
 
@@ -257,7 +337,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     In a band shared by many texts each is compared with the band's first text
     and with its neighbour in the order of another band. Bands that still hold
     texts of different classes are gone through again in further orders, until
-    a pass finds no new link.
+    a pass finds no new link. The texts of bands that are mixed even then meet
+    by their rarest shingles, which leaves out no pair that is similar enough.
     """
     rows = numbered(docs, "near-rows")
     texts = rows.select("row", F.coalesce(F.col(f"doc.`{text}`"), F.lit("")).alias("text"))
@@ -303,6 +384,13 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
         links = new if links is None else links.unionByName(new)
         roots = connected_components(links)
         order += 1
+    if tried is not None:
+        left = saved(member.select("row", "root").distinct(), "near-left")
+        pairs = _possible_pairs(texts.join(left, "row"), weights).join(tried, ["a", "b"], "left_anti")
+        new = saved(_verified(saved(pairs, "near-pairs"), texts, weights), "near-links")
+        if not new.isEmpty():
+            links = new if links is None else links.unionByName(new)
+            roots = connected_components(links)
     if roots is None:
         classes = copies.select("row", F.col("first").alias("root"))
     else:

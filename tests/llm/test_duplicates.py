@@ -87,3 +87,19 @@ def test_components_of_a_path_and_a_star(spark):
     roots = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert len({roots[i] for i in range(21)}) == 1 and len({roots[i] for i in range(100, 130)}) == 1
     assert roots[0] != roots[100]
+
+
+def test_near_copies_meet_inside_a_family_of_one_form(spark):
+    # Made-up texts of one form: any two are about 0.6 alike, each and its own copy above 0.8.
+    draw = random.Random(8)
+    form = [f"f{i}" for i in range(200)]
+    rows = []
+    for i in range(700):
+        own = list(form)
+        own[150:] = [f"v{draw.randrange(10**9)}" for _ in range(50)]
+        copy = list(own)
+        copy[155:186:10] = ["other"] * 4
+        rows += [(2 * i, " ".join(own)), (2 * i + 1, " ".join(copy))]
+    draw.shuffle(rows)
+    found = near.near_duplicates(_docs(spark, rows)).select("doc.doc_id", "class_id", "class_size").collect()
+    assert all((r.class_id, r.class_size) == (r.doc_id // 2 * 2, 2) for r in found) and len(found) == 1400
