@@ -9,10 +9,12 @@ take the planned places by joining on their rank among pieces of their length.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -35,19 +37,31 @@ _PLAIN[[0x20, 0x0A]] = False
 _OTHER_SPACE = re.compile(r"[^\S \n]")
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """Byte-level BPE ranks, and the ids of added tokens, which stand for their whole text."""
+
+    ranks: bytes
+    added: dict[str, int]
+
+
 class WordTokenizer:
     """Token ids of many texts, encoding each distinct word once per slice.
 
     Tokens never reach over the end of a run of non-space characters, so words
     with the space before them can be encoded apart from each other. Texts with
-    white space other than spaces and line ends are encoded whole.
+    white space other than spaces and line ends, or with added tokens, are
+    encoded whole.
     """
 
-    def __init__(self, ranks: bytes):
-        table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-        self.encode = tiktoken.Encoding(
-            "byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={}
-        ).encode_ordinary
+    def __init__(self, vocabulary: Vocabulary):
+        table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.ranks.splitlines())}
+        encoding = tiktoken.Encoding(
+            "byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens=vocabulary.added
+        )
+        self.encode = encoding.encode_ordinary
+        self.encode_whole = lambda text: encoding.encode(text, allowed_special="all")
+        self.added = list(vocabulary.added)
         self.width = np.zeros(max(table.values()) + 1, np.int64)
         for token, rank in table.items():
             self.width[rank] = len(token)
@@ -79,9 +93,9 @@ class WordTokenizer:
         upto = np.append(0, np.cumsum(per_word))
         for r, n in enumerate(counts.tolist()):
             lo, hi = int(offsets[r]), int(offsets[r + 1])
-            text = raw[lo:hi]
-            if _OTHER_SPACE.search(text.decode("utf-8")):
-                yield np.array(self.encode(text.decode("utf-8")), np.int64)
+            text = raw[lo:hi].decode("utf-8")
+            if _OTHER_SPACE.search(text) or any(token in text for token in self.added):
+                yield np.array(self.encode_whole(text), np.int64)
                 continue
             own = flat[upto[first[r]] : upto[first[r] + n]]
             tail = raw[int(end[first[r] + n - 1]) if n else lo : hi]
@@ -127,14 +141,14 @@ def plan_packing(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> lis
 
 
 def token_pieces(
-    docs: DataFrame, ranks: bytes, capacity: int = SEQUENCE_TOKENS, text: str = "text", key: str = "doc_id"
+    docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE_TOKENS, text: str = "text", key: str = "doc_id"
 ) -> DataFrame:
     """``(row, key, piece, start, length, ids_crc32)``: each document's tokens, cut where too long.
 
     An end token closes every document, also an empty one. Only the first piece
     of a long document may be shorter than ``capacity``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(shared.value)
@@ -159,14 +173,14 @@ def token_pieces(
 
 
 def pack_documents(
-    docs: DataFrame, ranks: bytes, capacity: int = SEQUENCE_TOKENS, text: str = "text", key: str = "doc_id"
+    docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE_TOKENS, text: str = "text", key: str = "doc_id"
 ) -> DataFrame:
     """Pieces of all documents with their ``sequence_id`` and ``offset`` in it.
 
     Every sequence is filled from 0 without gaps and holds at most ``capacity``
     tokens. Null texts count as empty; repeated rows are packed each.
     """
-    pieces = saved(token_pieces(docs, ranks, capacity, text, key), "token-pieces")
+    pieces = saved(token_pieces(docs, vocabulary, capacity, text, key), "token-pieces")
     counts = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}  # at most capacity rows
     plan = docs.sparkSession.createDataFrame(
         plan_packing(counts, capacity),
@@ -186,10 +200,11 @@ def pack_documents(
     ).withColumnRenamed("key", key)
 
 
-def vocabulary(folder: str | None = None) -> bytes:
-    """The byte-level BPE ranks in ``folder``, by default the one that TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        return file.read()
+def vocabulary(folder: str | None = None) -> Vocabulary:
+    """The byte-level BPE vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    with open(f"{path}.tiktoken", "rb") as ranks, open(f"{path}.json", encoding="utf-8") as tokenizer:
+        return Vocabulary(ranks.read(), {t["content"]: t["id"] for t in json.load(tokenizer)["added_tokens"]})
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

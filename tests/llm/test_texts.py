@@ -59,8 +59,8 @@ def test_packing_places_every_piece_once():
 
 def test_word_tokenizer_equals_whole_text_encoding():
     texts = ["", " ", "a  b\n\n c \n", "don't  stop", "tab\there  now", "x  y", "é   ü 12", "same same", "\n\nsame", "<|endoftext|>", None]
+    texts += ["one  <|endoftext|> two\n<|endoftext|><|endoftext|>", "<|endoftext| >"]
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    whole.encode_special_tokens = True
     fast = packing.WordTokenizer(packing.vocabulary())(pa.array(texts))
     assert [list(ids) for ids in fast] == [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
 
