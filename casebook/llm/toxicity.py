@@ -16,7 +16,7 @@ from copy import copy
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casebook.llm.bytetext import ALNUM, LOWER, find_words, hash_spans, joined_ranges, mix, row_slices, text_buffer
@@ -25,8 +25,8 @@ from casebook.llm.samples import labelled_sample
 from casebook.sources import read_table
 
 WINDOW, STRIDE = 32, 24
-#: Labelled texts of each label used for training at most, and their largest size.
-TEXTS_PER_LABEL, TRAINING_BYTES = 2000, 4000
+#: Labelled texts of each label used for training at most, and the bytes after which no further one is taken.
+TEXTS_PER_LABEL, TRAINING_BYTES = 2000, 8_000_000
 _WORDS, _TRIGRAMS, _INPUT, _HIDDEN = 4096, 4096, 16, 8
 
 
@@ -220,12 +220,16 @@ def train_toxicity(texts: pa.Array, toxic: np.ndarray, rounds: int = 8, seed: in
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, usable: Column | None = None, per_label: int = TEXTS_PER_LABEL
 ) -> AttentionGRU:
-    """Train on at most ``per_label`` texts of each label, of at most ``TRAINING_BYTES`` bytes.
+    """Train on at most ``per_label`` texts of each label, each of them whole and of any length.
 
-    Without labels of both kinds the network stays as it was drawn.
+    Where texts are so long that fewer make up ``TRAINING_BYTES``, fewer are
+    taken, in an order that does not depend on their length. Without labels of both kinds the network stays as it was drawn.
     """
     sample = labelled_sample(docs, labels, "toxic", per_label, usable=usable)
-    found = sample.filter(F.octet_length("text") <= TRAINING_BYTES).orderBy(F.xxhash64("text")).toArrow()
+    # At most per_label rows for each label.
+    earlier = Window.partitionBy("label").orderBy(F.xxhash64("text")).rowsBetween(Window.unboundedPreceding, -1)
+    sample = sample.withColumn("before", F.coalesce(F.sum(F.octet_length("text")).over(earlier), F.lit(0)))
+    found = sample.filter(F.col("before") < TRAINING_BYTES).orderBy(F.xxhash64("text")).toArrow()
     return train_toxicity(found["text"].combine_chunks(), found["label"].to_numpy().astype(np.float32))
 
 

@@ -122,6 +122,22 @@ def test_toxic_windows_are_learned():
     assert ((scores[:100] > 0.5) == np.array(toxic[300:])).mean() > 0.95 and list(scores[100:]) == [0, 0, 0]
 
 
+def test_toxic_texts_of_any_length_are_learned_from(spark):
+    # Made-up long texts: toxic ones have a marked word in five places.
+    draw = np.random.default_rng(4)
+    rows = []
+    for i in range(300):
+        words = [f"word{n}" for n in draw.integers(60, size=700)]
+        if i % 2:
+            for at in draw.integers(700, size=5):
+                words[at] = "blargh"
+        rows.append((i, " ".join(words), i % 2))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs.drop("toxic"), docs.drop("text"))
+    scores = model.scores(pa.array([r[1] for r in rows]))
+    assert ((scores > 0.5) == np.array([r[2] for r in rows])).mean() > 0.95
+
+
 def test_personal_data_patterns_and_tagger():
     # All numbers and addresses are made up.
     text = "Mail a.b@mail.example.com, call +1 (269) 555-3296; host 10.0.0.256 or 10.0.0.25, card 4539 1488 0343 6467."
