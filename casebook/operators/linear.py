@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -20,13 +21,17 @@ from casebook.operators.moments import cross_products
 ALIAS_TOLERANCE = 1e-9
 
 
-def t_two_sided_p(t: float, df: float) -> float:
-    """Two-sided p-value of Student's t with ``df`` degrees of freedom."""
-    if df <= 0 or not math.isfinite(t):
-        return float("nan")
+def t_two_sided_ps(values: Sequence[float], df: float) -> list[float]:
+    """Two-sided p-values of Student's t with ``df`` degrees of freedom."""
+    if df <= 0:
+        return [float("nan")] * len(values)
     jvm = SparkSession.active().sparkContext._jvm
     student = jvm.org.apache.commons.math3.distribution.TDistribution(float(df))
-    return 2.0 * student.cumulativeProbability(-abs(float(t)))
+    return [2.0 * student.cumulativeProbability(-abs(float(t))) if math.isfinite(t) else float("nan") for t in values]
+
+
+def t_two_sided_p(t: float, df: float) -> float:
+    return t_two_sided_ps([t], df)[0]
 
 
 def normal_two_sided_p(z: float) -> float:
@@ -68,11 +73,15 @@ class OlsFit:
     estimates: dict[str, float]
     std_errors: dict[str, float]
     t_values: dict[str, float]
-    p_values: dict[str, float]
     rss: float
     tss: float
     aliased: list[str] = field(default_factory=list)
 
+    @cached_property
+    def p_values(self) -> dict[str, float]:
+        """Worked out only for fits that are reported or tested, as it calls the JVM for each term."""
+        return dict(zip(self.t_values, t_two_sided_ps(list(self.t_values.values()), self.n - self.rank)))
+
     @property
     def r2(self) -> float:
         return 1.0 - self.rss / self.tss if self.tss > 0 else float("nan")
@@ -158,8 +167,7 @@ def ols(m: Moments, terms: Sequence[str]) -> OlsFit:
         v = sigma2 * inv[i, i]
         se[t] = math.sqrt(v) if v >= 0 else float("nan")
     tv = {t: (est[t] / se[t] if se[t] and se[t] > 0 else float("nan")) for t in names}
-    pv = {t: t_two_sided_p(tv[t], dof) for t in names}
-    return OlsFit(names, m.n, rank, est, se, tv, pv, rss, tss, list(aliased))
+    return OlsFit(names, m.n, rank, est, se, tv, rss, tss, list(aliased))
 
 
 def vif(m: Moments, terms: Sequence[str]) -> dict[str, float]:
@@ -189,7 +197,14 @@ def vif(m: Moments, terms: Sequence[str]) -> dict[str, float]:
 
 
 def aic_of(m: Moments, terms: Sequence[str]) -> float:
-    return ols(m, terms).aic
+    """AIC of the fit on ``terms``, from its residual sum of squares and rank alone."""
+    kept, _ = alias_scan(m, terms)
+    rss = float(m.centred[m.p, m.p])
+    if kept:
+        a = m.index(kept)
+        cay = m.centred[a, m.p]
+        rss = max(rss - float(cay @ np.linalg.solve(m.centred[np.ix_(a, a)], cay)), 0.0)
+    return m.n * math.log(rss / m.n) + 2 * (len(kept) + 1) if rss > 0 else -math.inf
 
 
 def stepwise_aic(m: Moments, start: Sequence[str], scope: Sequence[str]) -> tuple[list[str], float]:
@@ -225,8 +240,8 @@ def backward_eliminate(
     """
     current = list(start)
     steps = []
+    fit = ols(m, current)
     while current:
-        fit = ols(m, current)
         current = [t for t in current if t in fit.estimates]
         vifs = vif(m, current)
         weak = [t for t in current if not fit.p_values[t] <= p_limit]
@@ -238,15 +253,15 @@ def backward_eliminate(
         else:
             drop = max(weak, key=lambda t: (fit.p_values[t], t))
         current = [t for t in current if t != drop]
-        after = ols(m, current)
+        dropped, fit = fit, ols(m, current)
         steps.append(
             {
                 "step": len(steps) + 1,
                 "dropped": drop,
                 "vif": vifs[drop],
-                "p_value": fit.p_values[drop],
-                "adj_r2": after.adj_r2,
-                "aic": after.aic,
+                "p_value": dropped.p_values[drop],
+                "adj_r2": fit.adj_r2,
+                "aic": fit.aic,
             }
         )
     return current, steps

@@ -5,6 +5,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from casebook.operators.linear import aic_of
 from casebook.plans import pricing
 from tests.oracle import assert_same, duckdb_frame
 
@@ -80,6 +81,12 @@ def test_aliased_terms_follow_rotor_engines(spark, sf001):
         assert r["aliased"] or r["depends_on"] == []
 
 
+def test_aic_of_a_candidate_equals_that_of_its_fit(spark, sf0001):
+    m = pricing.CarDesign(pricing.load_cars(spark, sf0001)).moments()
+    for terms in ([], m.names[:1], m.names[:12], m.names):
+        assert math.isclose(aic_of(m, terms), pricing.ols(m, terms).aic, rel_tol=1e-9)
+
+
 def test_vif_at_least_one(spark, sf001):
     assert all(r["vif"] >= 1 - 1e-9 for r in pricing.price_vif(spark, sf001).collect())
 
