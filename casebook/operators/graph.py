@@ -1,7 +1,11 @@
-"""Connected components of links between rows, found by joins alone."""
+"""Connected components of links between rows."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +33,46 @@ def chosen(ways: DataFrame) -> DataFrame:
     return ways.join(back, "to").select("node", F.when(stays, F.col("node")).otherwise(F.col("to")).alias("to"))
 
 
+#: Links that a task contracts together.
+TASK_LINKS = 1_000_000
+
+
+def _lowest_reached(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All nodes of some links, and the smallest node that each reaches over them."""
+    ids, at = np.unique(np.concatenate((a, b)), return_inverse=True)
+    a, b = np.split(at, 2)
+    low = np.arange(len(ids))
+    while True:
+        one, other = low[a], low[b]
+        if np.array_equal(one, other):
+            return ids, ids[low]
+        np.minimum.at(low, one, np.minimum(one, other))
+        np.minimum.at(low, other, np.minimum(one, other))
+        while not np.array_equal(low, low[low]):
+            low = low[low]
+
+
+def contracted(links: DataFrame) -> DataFrame:
+    """Fewer and shorter links with the same components: each task ties its nodes to the smallest one they reach."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+
+        def tied() -> pa.RecordBatch:
+            node, low = _lowest_reached(*(np.concatenate([h.column(c).to_numpy() for h in held]) for c in "ab"))
+            return pa.RecordBatch.from_arrays([pa.array(low[node != low]), pa.array(node[node != low])], ["a", "b"])
+
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= TASK_LINKS:
+                yield tied()
+                held = []
+        if held:
+            yield tied()
+
+    return links.select("a", "b").mapInArrow(run, "a long, b long")
+
+
 def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``(node, root)`` for ``nodes (node)`` under ``links (a, b)``; the root is the smallest node reached.
 
@@ -36,6 +80,8 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     at least half of the groups with links are gone after it.
     """
     roots = nodes.select("node", F.col("node").alias("root"))
+    # The second time, links that a shuffle has brought together are contracted too.
+    links = saved(contracted(contracted(links).distinct()), "group-links")
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).filter("a != b")
         lowest = saved(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("to")), "lowest-links")
@@ -47,4 +93,5 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         moved = ends.select(F.col("node").alias("root"), "to")
         roots = saved(roots.join(moved, "root", "left").select("node", F.coalesce("to", "root").alias("root")), "groups")
         left, right = ends.select(F.col("node").alias("a"), F.col("to").alias("_a")), ends.select(F.col("node").alias("b"), F.col("to").alias("_b"))
-        links = saved(links.join(left, "a").join(right, "b").select(F.col("_a").alias("a"), F.col("_b").alias("b")).filter("a != b").distinct(), "group-links")
+        links = links.join(left, "a").join(right, "b").select(F.col("_a").alias("a"), F.col("_b").alias("b")).filter("a != b").distinct()
+        links = saved(contracted(links), "group-links")

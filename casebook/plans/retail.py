@@ -149,7 +149,8 @@ def rfm_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trim_outliers(rfm_table(spark, data_dir))
+    # Written first, as every pass of the trimming reads it again.
+    return trim_outliers(write_table(rfm_table(spark, data_dir), f"{run_folder(spark, 'rfm')}/rfm"))
 
 
 def rfm_standardize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,3 +110,18 @@ def test_few_and_missing_points(spark):
     assert len({r.cluster for r in alone}) == 4
     kept = hierarchy.cut(nodes, merges, [5], keep_equal=True).collect()
     assert {r.node: r.cluster for r in kept} == {0: 0, 1: 0, 2: 0, 3: 3}
+
+
+def test_components_of_chains_stars_and_loops(spark, monkeypatch):
+    from casebook.operators import graph
+
+    monkeypatch.setattr(graph, "TASK_LINKS", 20)
+    rng = np.random.default_rng(1)
+    order = rng.permutation(400)
+    chain = [(int(a), int(b)) for a, b in zip(order[:250], order[1:250])]
+    star = [(int(order[250]), int(x)) for x in order[251:350]]
+    links = spark.createDataFrame([*chain, *star, *star[:5], (int(order[399]),) * 2], "a long, b long").repartition(6)
+    found = graph.components(spark.range(400).withColumnRenamed("id", "node"), links).toPandas()
+    root = dict(zip(found.node, found.root))
+    for part in (order[:250], order[250:350], *[[x] for x in order[350:]]):
+        assert {root[int(x)] for x in part} == {int(min(part))}
