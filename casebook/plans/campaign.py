@@ -13,8 +13,6 @@ from __future__ import annotations
 
 import json
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -22,6 +20,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from casebook.functions.hashing import uniform_hash
 from casebook.operators import evaluate
 from casebook.operators.encode import add_flags, flags_drop_last, learn_levels, long_flags
+from casebook.operators.forest import Forest, trained_forest
 from casebook.operators.linear import moments_of, vif
 from casebook.operators.logistic import LogisticData, probability
 from casebook.operators.ranking import exact_split
@@ -208,18 +207,8 @@ class CampaignData:
     def test_confusion(self, score_col, cutoff: float):
         return evaluate.confusion_at(self.test, score_col, F.col("label"), cutoff).first()
 
-    def forest(self, trees: int = 500, seed: int = 17):
-        assembler = VectorAssembler(inputCols=self.predictors, outputCol="features")
-        rf = RandomForestClassifier(
-            labelCol="label", featuresCol="features", numTrees=trees,
-            featureSubsetStrategy="sqrt", maxDepth=30, minInstancesPerNode=1,
-            maxBins=64, seed=seed, subsamplingRate=1.0, bootstrap=True,
-            # More trees' open nodes per pass over the rows, and node ids kept
-            # with the rows instead of re-walked from the root for deep trees.
-            maxMemoryInMB=2048, cacheNodeIds=True, checkpointInterval=10,
-        )
-        model = rf.fit(assembler.transform(self.train))
-        return assembler, model
+    def forest(self, trees: int = 500) -> Forest:
+        return trained_forest(self.train, "contact_id", self.predictors, trees=trees)
 
 
 def _confusion_row(row, n_test) -> dict:
@@ -368,15 +357,14 @@ def campaign_ks_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _forest_confusion(data: CampaignData, assembler, model):
-    scored = model.transform(assembler.transform(data.test))
-    return evaluate.confusion_at(scored, F.col("prediction"), F.col("label"), 0.5).first()
+def _forest_confusion(data: CampaignData, forest: Forest):
+    """Test confusion by majority vote; as many votes for as against count as against."""
+    return evaluate.confusion_at(forest.voted(data.test), F.col("votes"), F.col("label"), 0.5).first()
 
 
 def campaign_forest(spark: SparkSession, data_dir: str, trees: int = 500) -> DataFrame:
     data = CampaignData(spark, data_dir)
-    assembler, model = data.forest(trees)
-    row = _forest_confusion(data, assembler, model)
+    row = _forest_confusion(data, data.forest(trees))
     n = row["tp"] + row["fp"] + row["tn"] + row["fn"]
     pos = row["tp"] + row["fn"]
     majority = min(pos, n - pos) / n if n else None
@@ -386,17 +374,9 @@ def campaign_forest(spark: SparkSession, data_dir: str, trees: int = 500) -> Dat
     )
 
 
-def _importances(data: CampaignData, model) -> list[tuple[str, float]]:
-    imp = model.featureImportances.toArray()
-    total = float(imp.sum()) or 1.0
-    pairs = [(p, float(v) / total) for p, v in zip(data.predictors, imp)]
-    return sorted(pairs, key=lambda x: (-x[1], x[0]))
-
-
 def campaign_top_features(spark: SparkSession, data_dir: str, trees: int = 500) -> DataFrame:
     data = CampaignData(spark, data_dir)
-    _, model = data.forest(trees)
-    ranked = _importances(data, model)
+    ranked = data.forest(trees).importances()
     fit = data.logistic([p for p, _ in ranked[:6]])
     cutoff, _ = data.ks_cutoff(fit)
     test = data.test_confusion(probability(fit.terms, fit.beta), cutoff)
@@ -424,8 +404,8 @@ def campaign_job(spark: SparkSession, data_dir: str, trees: int = 500) -> DataFr
     kept, _ = data.vif_prune()
     logit = data.logistic(kept)
     cut, _ = data.ks_cutoff(logit)
-    assembler, forest = data.forest(trees)
-    ranked = _importances(data, forest)
+    forest = data.forest(trees)
+    ranked = forest.importances()
     top6 = [p for p, _ in ranked[:6]]
     logit6 = data.logistic(top6)
     cut6, _ = data.ks_cutoff(logit6)
@@ -435,11 +415,11 @@ def campaign_job(spark: SparkSession, data_dir: str, trees: int = 500) -> DataFr
         probability(logit.terms, logit.beta).alias("logistic_probability"),
         probability(logit6.terms, logit6.beta).alias("top_six_probability"),
     )
-    scored = forest.transform(assembler.transform(scores.join(data.test, ["contact_id", "label"])))
+    scored = forest.voted(scores.join(data.test, ["contact_id", "label"]))
     scored = write_table(
         scored.select(
             "contact_id", "label", "logistic_probability", "top_six_probability",
-            F.col("prediction").alias("forest_prediction"),
+            F.col("votes").alias("forest_votes"),
         ),
         f"{out}/test_scores",
     )
@@ -447,7 +427,7 @@ def campaign_job(spark: SparkSession, data_dir: str, trees: int = 500) -> DataFr
     rows = []
     for name, col, cutoff in (
         ("logistic", F.col("logistic_probability"), cut),
-        ("forest", F.col("forest_prediction"), 0.5),
+        ("forest", F.col("forest_votes"), 0.5),
         ("top_six_logistic", F.col("top_six_probability"), cut6),
     ):
         r = evaluate.confusion_at(scored, col, F.col("label"), cutoff).first()
@@ -455,8 +435,8 @@ def campaign_job(spark: SparkSession, data_dir: str, trees: int = 500) -> DataFr
         rows.append((name, None if name == "forest" else cutoff, r["tp"], r["fp"], r["tn"], r["fn"],
                      err, None if err is None else 1.0 - err))
     store = new_store_entry(spark, "campaign", data_dir)
-    forest.write().save(f"{store}/forest")
     meta = {
+        "forest": forest.path,
         "levels": data.levels, "predictors": data.predictors, "logit_terms": logit.terms,
         "logit_beta": [float(b) for b in logit.beta], "cutoff": cut,
     }
@@ -477,20 +457,19 @@ def campaign_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
         campaign_job(spark, data_dir)
         store = latest_store_entry(spark, "campaign", data_dir)
     meta = json.loads(spark.read.json(f"{store}/meta").first()["meta"])
-    forest = RandomForestClassificationModel.load(f"{store}/forest")
+    forest = Forest.load(spark, meta["forest"], meta["predictors"])
     flags = flags_drop_last(meta["levels"])
     contacts = add_flags(merge_levels_frame(load_contacts(spark, data_dir)), flags)
     contacts = contacts.fillna(0, subset=[f for f, _, _ in flags])
-    assembler = VectorAssembler(inputCols=meta["predictors"], outputCol="features")
     p = probability(meta["logit_terms"], meta["logit_beta"])
-    scored = forest.transform(assembler.transform(contacts.withColumn("logistic_probability", p)))
+    scored = forest.voted(contacts.withColumn("logistic_probability", p))
     out = run_folder(spark, "campaign_scoring_job")
     return write_table(
         scored.select(
             "contact_id",
             "logistic_probability",
             (F.col("logistic_probability") > F.lit(meta["cutoff"])).alias("logistic_yes"),
-            (F.col("prediction") == 1.0).alias("forest_yes"),
+            (F.col("votes") > 0.5).alias("forest_yes"),
         ),
         f"{out}/scores",
     )

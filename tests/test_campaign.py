@@ -68,3 +68,18 @@ def test_logistic_matches_numpy(spark, sf001):
     x = np.column_stack([np.ones(len(train)), train[kept].values.astype(float)])
     ref = _irls(x, train.label.values.astype(float))
     assert np.allclose(fit.beta, ref, rtol=1e-4, atol=1e-8)
+
+
+def test_forest_queries_share_one_forest(spark, sf0001):
+    trees = 20
+    row = campaign.campaign_forest(spark, sf0001, trees).first()
+    data = campaign.CampaignData(spark, sf0001)
+    assert row.tp + row.fp + row.tn + row.fn == data.test.count()
+    assert row.error_rate <= row.majority_error + 0.05
+    ranked = campaign.campaign_top_features(spark, sf0001, trees).toPandas()
+    assert ranked["rank"].tolist() == list(range(1, len(ranked) + 1)) and ranked.in_top_six.sum() == 6
+    compared = {r.model: r for r in campaign.campaign_job(spark, sf0001, trees).collect()}
+    assert compared["forest"].error_rate == row.error_rate
+    scored = campaign.campaign_scoring_job(spark, sf0001).toPandas().set_index("contact_id")
+    test = data.forest(trees).voted(data.test).toPandas()
+    assert ((test.votes > 0.5).to_numpy() == scored.loc[test.contact_id].forest_yes.to_numpy()).all()
