@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casebook.llm.frames import saved
+from casebook.operators.graph import contracted
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,11 +17,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     joins two different roots; a node with very many links is only ever part of
     an aggregate or of a join between written tables.
     """
-    links = saved(links.select("a", "b").filter("a != b").distinct(), "links")
+    links = links.filter("a != b")
     roots = saved(
         links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("root", F.col("node")),
         "roots",
     )
+    # Tasks tie together what they have at hand, before and after a shuffle; few passes are left then.
+    links = saved(contracted(contracted(links).distinct()), "links")
     while not links.isEmpty():
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         hook = saved(both.groupBy("a").agg(F.least("a", F.min("b")).alias("up")), "hooks")

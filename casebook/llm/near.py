@@ -353,18 +353,23 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
         "row", "band", *[F.col("bands")[(F.col("i") + step) % BANDS].alias(f"by{step}") for step in (1, 8)]
     )
     crowded = entries.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("lead")).filter("n > 1")
-    entries = saved(entries.join(saved(crowded, "near-crowded"), "band"), "near-entries")
-    texts = saved(texts.join(entries.select("row").distinct(), "row", "left_semi"), "near-texts")
+    # By text, so that each text's class is looked up once in a pass and not for each of its bands.
+    entries = entries.join(saved(crowded, "near-crowded"), "band").groupBy("row").agg(
+        F.collect_list(F.struct("band", "lead", "by1", "by8")).alias("entries")
+    )
+    entries = saved(entries, "near-entries")
+    texts = saved(texts.join(entries.select("row"), "row", "left_semi"), "near-texts")
     links = tried = None
     roots = None
     order = 1
     while True:
         by = [F.xxhash64(F.lit(order // 2), f"by{step}") for step in ((1, 8) if order % 2 else (8, 1))]
-        member = entries.select("band", "row", "lead", by[0].alias("by"), by[1].alias("then"))
         if roots is None:
-            member = member.withColumn("root", F.col("row"))
+            member = entries.withColumn("root", F.col("row"))
         else:
-            member = member.join(roots.withColumnRenamed("node", "row"), "row", "left").withColumn("root", F.coalesce("root", "row"))
+            member = entries.join(roots.withColumnRenamed("node", "row"), "row", "left").withColumn("root", F.coalesce("root", "row"))
+        member = member.select("row", "root", F.inline("entries")).select("band", "row", "lead", by[0].alias("by"), by[1].alias("then"), "root")
+        if roots is not None:
             mixed = member.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
             member = saved(member.join(saved(mixed.select("band"), "near-mixed"), "band"), "near-members")
         ordered = with_next(member, ["band"], ["by", "then", "row"], ["row", "root"])
