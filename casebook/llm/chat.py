@@ -83,9 +83,12 @@ def rendered(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFram
 
 
 def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All logged conversations, without their earlier snapshots, as training text."""
+    """All logged conversations, without their earlier snapshots, as training text.
+
+    Turns without an id make up one conversation, whose id is null.
+    """
     turns = read_table(spark, data_dir, "conversations")
     texts = rendered(maximal_conversations(turns))
-    return texts.withColumn("conv", F.col("conv").cast(turns.schema["conv_id"].dataType)).withColumnRenamed(
+    return texts.withColumn("conv", F.col("conv").try_cast(turns.schema["conv_id"].dataType)).withColumnRenamed(
         "conv", "conv_id"
     )

@@ -12,6 +12,7 @@ Every kind of span holds a digit or an @, so only windows with one are read.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +27,8 @@ KINDS = ("email", "ip", "card", "phone")
 Span = tuple[str, int, int]
 
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# A match can only start where a run of digits does; without saying so, long runs are read from each digit.
+_IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -240,9 +242,18 @@ def tagged_spans(tags: list[int]) -> list[Span]:
 
 def apart(spans: list[Span], taken: list[Span] = []) -> list[Span]:
     """The spans that overlap neither ``taken`` nor an earlier one of theirs."""
+    # What is taken, as ranges in order that don't overlap.
+    ranges: list[tuple[int, int]] = []
+    for _, start, end in sorted(taken, key=lambda s: s[1]):
+        if ranges and start < ranges[-1][1]:
+            ranges[-1] = ranges[-1][0], max(end, ranges[-1][1])
+        else:
+            ranges.append((start, end))
     kept: list[Span] = []
     for span in spans:
-        if all(span[2] <= s[1] or s[2] <= span[1] for s in (*taken, *kept)):
+        at = bisect(ranges, (span[1], span[2]))
+        if (at == 0 or ranges[at - 1][1] <= span[1]) and (at == len(ranges) or span[2] <= ranges[at][0]):
+            ranges.insert(at, (span[1], span[2]))
             kept.append(span)
     return kept
 

@@ -93,7 +93,7 @@ def fit_ordinal(x: np.ndarray, grade: np.ndarray, weight: np.ndarray, steps: int
     grades, level = np.unique(grade, return_inverse=True)
     cuts = len(grades) - 1
     if cuts < 1:
-        return OrdinalModel([int(g) for g in grades] or [0], np.zeros(x.shape[1]), np.zeros(0))
+        return OrdinalModel([int(g) for g in grades], np.zeros(x.shape[1]), np.zeros(0))
     scale = (1 / (x.std(0) + 1e-3)).astype(np.float32)
     x = (x * scale).astype(np.float32)
     centre = x.mean(0)
@@ -133,7 +133,8 @@ def fit_quality(
 ) -> OrdinalModel:
     """Fit on at most ``per_grade`` rated texts of each grade.
 
-    With fewer than two grades every text gets the one grade there is, or 0.
+    With a single grade every text gets that one. With no rated text nothing
+    can be told apart: every text gets grade 0 and counts as good.
     """
     sample = labelled_sample(docs, labels, label, per_grade, usable=usable)
 
@@ -162,14 +163,14 @@ def graded(docs: DataFrame, model: OrdinalModel, text: str = "text", at_least: i
 
     Null counts as the empty text, which scores 0 before the thresholds.
     """
-    grades = np.array(model.grades, float)
+    grades = np.array(model.grades or [0], float)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             above = model.above(model.scores(batch.column("doc").field(text)))
             expected = grades[0] + above @ np.diff(grades)
             cut = int(np.searchsorted(grades, at_least))
-            good = np.ones(len(expected)) if cut == 0 else np.zeros(len(expected)) if cut == len(grades) else above[:, cut - 1]
+            good = np.ones(len(expected)) if cut == 0 or not model.grades else np.zeros(len(expected)) if cut == len(grades) else above[:, cut - 1]
             yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(expected), pa.array(good)], ["doc", "expected_grade", "good"])
 
     rows = docs.select(F.struct("*").alias("doc"))

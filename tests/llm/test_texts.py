@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from casebook.llm import chat, decontamination, language_model, packing, personal_data, quality, sharding, toxicity
@@ -91,7 +92,7 @@ def test_quality_of_unlabelled_and_odd_tables(spark):
     docs = spark.createDataFrame([(1, None), (2, "a b"), (2, "a b")], "doc_id long, text string")
     labels = spark.createDataFrame([(2, 1), (2, None)], "doc_id long, quality int")
     assert quality.keep_good(docs, quality.fit_quality(docs, labels)).count() == 3
-    assert quality.keep_good(docs, quality.fit_quality(docs, labels.limit(0))).count() == 0
+    assert quality.keep_good(docs, quality.fit_quality(docs, labels.limit(0))).count() == docs.count()
 
 
 def test_new_shard_takes_documents_only_into_itself(spark):
@@ -181,3 +182,38 @@ def test_personal_data_of_rows(spark):
     docs = spark.createDataFrame([(1, "é a.b@mail.example.com"), (2, None), (3, "plain")], "doc_id long, text string")
     found = personal_data.personal_data(docs, personal_data.fit_tagger(docs)).select("doc.doc_id", "base").collect()
     assert {r.doc_id: [tuple(s) for s in r.base] for r in found} == {1: [("email", 2, 22)], 2: [], 3: []}
+
+
+def test_turns_without_an_id_are_one_conversation(spark, tmp_path):
+    """The turns are made up for the test."""
+    rows = [(None, 0, "user", "hello"), (None, 1, "bot", "hi"), (4, 0, "user", "hello")]
+    spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").write.parquet(f"{tmp_path}/conversations.parquet")
+    assert [(r.conv_id, r.turns) for r in chat.chat_texts(spark, str(tmp_path)).collect()] == [(None, 2)]
+
+
+def test_language_model_of_no_texts(spark):
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
+    assert language_model.score_texts(docs.limit(0), F.lit(True)).count() == 0
+    untrained = {r.doc.doc_id: r for r in language_model.score_texts(docs, F.lit(False)).collect()}
+    assert untrained[1].train_tokens == 0 and abs(untrained[1].score - 80 * np.log10(0.5)) < 1e-6
+
+
+def test_long_runs_of_digits_and_many_spans_take_little_time():
+    import time
+
+    start = time.perf_counter()
+    assert personal_data.pattern_spans("7" * 200_000) == []
+    spans = [("ip", 3 * i, 3 * i + 2) for i in range(100_000)]
+    assert personal_data.apart(spans, spans[::2]) == spans[1::2]
+    assert time.perf_counter() - start < 10
+
+
+def test_spans_apart_equal_comparing_all():
+    rng = np.random.default_rng(2)
+    spans = [("ip", int(s), int(s + n)) for s, n in zip(rng.integers(0, 200, 90), rng.integers(1, 12, 90))]
+    taken, rest = spans[:20], spans[20:]
+    kept = []
+    for s in rest:
+        if all(s[2] <= o[1] or o[2] <= s[1] for o in (*taken, *kept)):
+            kept.append(s)
+    assert personal_data.apart(rest, taken) == kept
