@@ -34,13 +34,13 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: s
     """Documents with benchmark passages cut out of their texts."""
     found = decontamination.contamination(docs, read_table(spark, data_dir, "benchmark"))
     text = decontamination.without_spans(F.col("doc.text"), F.col("spans"))
-    cleaned = found.select("doc.*", text.alias("_cleaned"), "n_hit")
-    changed = {"text": F.col("_cleaned")}
-    if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("n_hit") > 0, F.length("_cleaned").cast(docs.schema["n_chars"].dataType)).otherwise(
-            F.col("n_chars")
-        )
-    return cleaned.withColumns(changed).select(*[F.col(f"`{c}`") for c in docs.columns])
+    cleaned = found.select("doc", text.alias("cleaned"), "n_hit")
+    columns = {c: F.col(f"doc.`{c}`") for c in docs.columns}
+    if "n_chars" in columns:
+        length = F.length("cleaned").cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(F.col("n_hit") > 0, length).otherwise(columns["n_chars"])
+    columns["text"] = F.col("cleaned")
+    return cleaned.select(*[value.alias(c) for c, value in columns.items()])
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
