@@ -1,6 +1,7 @@
 """Employee attrition model.
 
-Complete employee rows are split 70/30 within each attrition class. On the
+In the whole study, missing working years are filled in and long tails capped
+first. Complete employee rows are split 70/30 within each attrition class. On the
 training rows numeric features are standardised and categories flagged;
 an unpenalised logistic model is chosen by stepwise AIC and then pruned
 one term per refit by VIF and p-value. Cutoffs are chosen on training
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.functions.hashing import uniform_hash
+from casebook.functions.numeric import cap_upper
 from casebook.operators import evaluate
 from casebook.operators.encode import add_flags, flags_drop_first, learn_levels
 from casebook.operators.logistic import LogisticData, probability
@@ -56,6 +58,15 @@ def complete_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff.staff_table(spark, data_dir).dropna()
 
 
+def repaired_staff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assembled employees with missing working years filled in and long tails capped."""
+    years = staff.impute_working_years(spark, data_dir).select(KEY, F.col("total_working_years").alias("_years"))
+    rows = staff.staff_table(spark, data_dir).join(years, KEY, "left")
+    rows = rows.withColumn("total_working_years", F.coalesce("total_working_years", "_years")).drop("_years")
+    caps = {staff.snake(c): v for c, v in staff.STAFF_CAPS.items()}
+    return rows.withColumns({c: cap_upper(F.col(c), v) for c, v in caps.items()})
+
+
 def split_frame(rows: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     from casebook.operators.ranking import exact_split
 
@@ -67,6 +78,11 @@ def with_attendance(rows: DataFrame, spark: SparkSession, data_dir: str) -> Data
     return rows.join(staff.yearly_utilization(spark, data_dir), KEY, "left")
 
 
+def study_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repaired employees with their attendance; those who still lack a value are left out."""
+    return with_attendance(repaired_staff(spark, data_dir), spark, data_dir).dropna()
+
+
 def scaled(numeric: list[str], stats: dict[str, tuple[float, float]]) -> dict[str, Column]:
     """Standardised columns ``(x - mean) / sd`` with saved training statistics."""
     out = {}
@@ -77,12 +93,17 @@ def scaled(numeric: list[str], stats: dict[str, tuple[float, float]]) -> dict[st
 
 
 class AttritionModel:
-    """Split, encoded and fitted attrition model with its selection log."""
+    """Split, encoded and fitted attrition model with its selection log.
+
+    ``employees`` come with their attendance; by default they are those whose
+    other values are complete as delivered.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, employees: DataFrame | None = None):
         self.spark = spark
-        rows = with_attendance(complete_staff(spark, data_dir), spark, data_dir)
-        self.split = split_frame(rows).checkpoint(eager=True)
+        if employees is None:
+            employees = with_attendance(complete_staff(spark, data_dir), spark, data_dir)
+        self.split = split_frame(employees).checkpoint(eager=True)
         train = self.split.where(F.col("subset") == "train")
         agg = train.agg(
             *[F.avg(F.col(c).cast("double")).alias(f"m_{c}") for c in NUMERIC],
@@ -97,9 +118,7 @@ class AttritionModel:
         self.test = self.table.where(F.col("subset") == "test")
         self.log: list[dict] = []
         data = LogisticData(self.train, LABEL, self.predictors)
-        start = data.fit([self.predictors])[0]
         chosen = data.stepwise(self.predictors, self.log)
-        self.full_aic = start.aic
         self.fit = data.backward(chosen, log=self.log)
 
     def encode(self, rows: DataFrame) -> DataFrame:
@@ -189,8 +208,7 @@ def attrition_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole study; returns the test gain table and saves the model for scoring."""
     out = run_folder(spark, "attrition_job")
     staff.ingest_job(spark, data_dir, f"{out}/ingest")
-    write_table(staff.impute_working_years(spark, data_dir), f"{out}/imputed_working_years")
-    model = AttritionModel(spark, data_dir)
+    model = AttritionModel(spark, data_dir, write_table(study_employees(spark, data_dir), f"{out}/employees"))
     write_table(model.table, f"{out}/features")
     write_table(model.log_frame(), f"{out}/selection_log")
     write_table(model.coefficient_frame(), f"{out}/coefficients")
@@ -215,7 +233,7 @@ def attrition_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     meta = json.loads(spark.read.json(f"{store}/meta").first()["meta"])
     stats = {c: tuple(v) for c, v in meta["stats"].items()}
     flags = flags_drop_first(meta["levels"])
-    rows = with_attendance(staff.staff_table(spark, data_dir), spark, data_dir)
+    rows = with_attendance(repaired_staff(spark, data_dir), spark, data_dir)
     needed = NUMERIC + CATEGORICAL
     complete = F.lit(True)
     for c in needed:

@@ -1,7 +1,9 @@
 import numpy as np
+from pyspark.sql import functions as F
 
 from casebook.operators.logistic import LogisticData
-from casebook.plans import attrition
+from casebook.plans import attrition, staff
+from casebook.sources import read_table
 from tests.oracle import assert_same
 
 
@@ -43,3 +45,42 @@ def test_model_laws_at_larger_scale(spark, data_root):
     for r in model.cutoffs().collect():
         assert r["tp"] + r["fp"] + r["tn"] + r["fn"] == n_test
         assert abs(r["auc"] - (r["sensitivity"] + r["specificity"]) / 2) < 1e-12
+
+
+def test_repaired_employees_take_part(spark, sf001, tmp_path):
+    """One employee's working years are taken away for the test."""
+    complete = attrition.complete_staff(spark, sf001).toPandas().employee_id
+    chosen = int(complete.min())
+    for name in ("staff_general", "employee_survey", "manager_survey", "clock_in", "clock_out"):
+        table = read_table(spark, sf001, name)
+        if name == "staff_general":
+            years = F.when(F.col("EmployeeID") != chosen, F.col("TotalWorkingYears"))
+            table = table.withColumn("TotalWorkingYears", years)
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    assert attrition.complete_staff(spark, str(tmp_path)).filter(F.col("employee_id") == chosen).isEmpty()
+    employees = attrition.study_employees(spark, str(tmp_path)).toPandas().set_index("employee_id")
+    assert set(complete) <= set(employees.index)
+    years = staff.impute_working_years(spark, str(tmp_path)).toPandas().set_index("employee_id").total_working_years
+    assert employees.total_working_years[chosen] == min(years[chosen], 26)
+    general = read_table(spark, sf001, "staff_general").toPandas().set_index("EmployeeID").loc[employees.index]
+    for column in ("MonthlyIncome", "YearsAtCompany", "YearsSinceLastPromotion", "YearsWithCurrManager"):
+        assert (employees[staff.snake(column)] == general[column].clip(upper=staff.STAFF_CAPS[column])).all()
+
+
+def test_selection_log_and_unfinished_fits(spark):
+    """Made-up rows with one useful term, one of noise and one that separates the classes."""
+    rng = np.random.default_rng(3)
+    x, z = rng.normal(0, 1, (2, 300))
+    y = (x + rng.logistic(0, 1, 300) > 0).astype(int)
+    rows = [(int(c), float(a), float(b)) for a, b, c in zip(x, z, y)]
+    data = LogisticData(spark.createDataFrame(rows, "y int, x double, z double"), "y", ["x", "z"])
+    log = []
+    fit = data.stepwise(["x", "z"], log)
+    assert fit.converged and fit.terms == ["x"]
+    assert [(e["action"], e["term"]) for e in log] == [("start", None), ("drop", "z")]
+    assert log[1]["p_value"] > 0.1 and log[1]["vif"] >= 1
+    (short,) = data.fit([["x", "z"]], max_iter=2)
+    assert not short.converged
+    apart = LogisticData(spark.createDataFrame([(int(v > 0), float(v), 0.0) for v in x], "y int, x double, z double"), "y", ["x"])
+    (separated,) = apart.fit([["x"]])
+    assert separated.converged and -0.005 <= separated.loglik <= 0
