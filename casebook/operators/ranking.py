@@ -105,9 +105,11 @@ def exact_split(
     The count is exact: ``floor(share*n)`` or, with ``rounding='half_even'``,
     ``round(share*n)`` with halves to even, per ``within`` group.
     """
-    scored = df.withColumn("_sp_u", score)
-    positioned = with_positions(scored, [F.col("_sp_u"), F.col(key)], within, "_sp_pos")
-    sizes = scored.groupBy(*within).agg(F.count(F.lit(1)).alias("_sp_n"))
+    # Only class, score and key are sorted and written. Where each class's split
+    # ends is then known, and the rows are labelled where they are read.
+    scored = df.select(*within, score.alias("_sp_u"), F.col(key).alias("_sp_key"))
+    positioned = with_positions(scored, ["_sp_u", "_sp_key"], within, "_sp_pos")
+    sizes = scored.groupBy(*[F.col(c).alias(f"_sp_{i}") for i, c in enumerate(within)]).agg(F.count(F.lit(1)).alias("_sp_n"))
     target = F.col("_sp_n").cast("double") * F.lit(share)
     if rounding == "floor":
         keep = F.floor(target + F.lit(1e-9))
@@ -115,15 +117,21 @@ def exact_split(
         keep = F.bround(target, 0)
     else:
         raise ValueError(f"unknown rounding {rounding!r}")
-    sizes = sizes.withColumn("_sp_keep", keep.cast("long"))
-    if within:
-        # One row per group: tiny.
-        positioned = positioned.join(F.broadcast(sizes), list(within))
-    else:
-        positioned = attach_scalars(positioned, sizes)
-    return positioned.withColumn(
-        name, F.when(F.col("_sp_pos") < F.col("_sp_keep"), F.lit(first)).otherwise(F.lit(rest))
-    ).drop("_sp_u", "_sp_pos", "_sp_n", "_sp_keep")
+    sizes = sizes.withColumn("_sp_last", keep.cast("long") - 1)
+
+    def same_group() -> Column:
+        same = F.lit(True)
+        for i, c in enumerate(within):
+            same = same & F.col(c).eqNullSafe(F.col(f"_sp_{i}"))
+        return same
+
+    # One row for each class, here and below.
+    ends = positioned.join(F.broadcast(sizes), same_group() & (F.col("_sp_pos") == F.col("_sp_last")))
+    ends = ends.select(*[f"_sp_{i}" for i in range(len(within))], F.struct("_sp_u", "_sp_key").alias("_sp_end"))
+    here = F.struct(score.alias("_sp_u"), F.col(key).alias("_sp_key"))
+    labelled = df.withColumn("_sp_here", here).join(F.broadcast(ends), same_group(), "left")
+    inside = F.coalesce(F.col("_sp_here") <= F.col("_sp_end"), F.lit(False))
+    return labelled.withColumn(name, F.when(inside, F.lit(first)).otherwise(F.lit(rest))).select(*df.columns, name)
 
 
 def deciles(

@@ -295,7 +295,11 @@ def cluster_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_segments(z: DataFrame, k: int = 5, starts: int = 50, max_iter: int = 50, seed: int = 11):
-    """Best-of-starts k-means on the z-scores; clusters numbered by ascending mean amount_z."""
+    """Best-of-starts k-means on the z-scores; clusters numbered by ascending mean amount_z.
+
+    A column with one value everywhere has no z-scores; it counts as 0 and parts no customers.
+    """
+    z = z.fillna(0.0, subset=Z_COLUMNS)
     (run,) = multi_kmeans(z, Z_COLUMNS, [k], starts, max_iter, seed, key="customer_id")
     order = sorted(range(len(run.centres)), key=lambda j: (run.centres[j][0], j))
     centres = run.centres[order]
@@ -311,7 +315,7 @@ def customer_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_elbow(spark: SparkSession, data_dir: str, ks=range(1, 21), starts: int = 50) -> DataFrame:
     z = _standardized_with_values(spark, data_dir)
-    complete = z.dropna(subset=Z_COLUMNS)
+    complete = z.fillna(0.0, subset=Z_COLUMNS)
     tss_row = complete.agg(
         *[F.var_samp(c).alias(c) for c in Z_COLUMNS], F.count(F.lit(1)).alias("n")
     ).first()

@@ -112,3 +112,11 @@ def test_key_uniqueness_matches_sql(spark, odd):
     from casebook.plans import quality
 
     assert_same(quality.key_uniqueness(spark, odd), quality.KEY_UNIQUENESS_SQL, odd)
+
+
+def test_constant_column_does_not_stop_the_clusters(spark):
+    rows = [(i, float(i // 10), 0.1 * (i % 10), None) for i in range(30)]
+    z = spark.createDataFrame(rows, "customer_id long, amount_z double, frequency_z double, recency_z double")
+    labelled, _ = retail.kmeans_segments(z, k=3, starts=5)
+    found = labelled.toPandas()
+    assert found.groupby(found.customer_id // 10).cluster.nunique().tolist() == [1, 1, 1] and found.cluster.nunique() == 3
