@@ -14,6 +14,7 @@ scoring, splitting and sampling run over rows again.
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import numpy as np
@@ -32,7 +33,7 @@ from casebook.operators.linear import (
     stepwise_aic,
     vif,
 )
-from casebook.operators.ranking import attach_scalars, exact_split, with_positions
+from casebook.operators.ranking import attach_scalars, exact_split
 from casebook.operators.stats import long_values, quantiles
 from casebook.session import run_folder, write_table
 from casebook.sources import read_table
@@ -295,6 +296,37 @@ def uniform_hash_seeded(seed: Column, key: Column) -> Column:
     return F.conv(head, 16, 10).cast("bigint").cast("double") / F.lit(4294967296.0)
 
 
+def _nth_distances(rows: DataFrame, points: int, k: int, buckets: int = 128) -> dict[int, float]:
+    """The ``k``-th smallest ``_d`` of each ``grid_index``, exactly.
+
+    Each pass counts the distances in equal buckets and goes on inside the one
+    that holds the ``k``-th, until a single value is left in it.
+    """
+    left = {i: (0.0, math.inf, k) for i in range(points)}
+    found: dict[int, float] = {}
+    while left:
+        spans = rows.sparkSession.createDataFrame([(i, lo, hi) for i, (lo, hi, _) in left.items()], "grid_index int, _lo double, _hi double")
+        share = F.when(F.col("_hi") < math.inf, (F.col("_d") - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))).otherwise(0.0)
+        # One row per grid point.
+        inside = rows.join(F.broadcast(spans), "grid_index").where(F.col("_d").between(F.col("_lo"), F.col("_hi")))
+        counted = inside.groupBy("grid_index", F.floor(share * buckets).alias("_b")).agg(
+            F.count(F.lit(1)).alias("n"), F.min("_d").alias("lo"), F.max("_d").alias("hi")
+        )
+        spans_left = left
+        left = {}
+        for i, parts in itertools.groupby(sorted(counted.collect()), key=lambda part: part["grid_index"]):
+            rank = spans_left[i][2]
+            for part in parts:
+                if rank <= part["n"]:
+                    break
+                rank -= part["n"]
+            if part["lo"] == part["hi"]:
+                found[i] = part["lo"]
+            else:
+                left[i] = part["lo"], part["hi"], rank
+    return found
+
+
 def residual_trend_frame(
     rows: DataFrame, x: str, r: str, points: int = TREND_GRID, span: float = TREND_SPAN
 ) -> DataFrame:
@@ -304,12 +336,9 @@ def residual_trend_frame(
     tricube of their distance over the largest such distance, and a weighted
     quadratic in ``x - grid`` is fitted; the trend is its value at the grid
     point. Rows at exactly the largest distance weigh zero, so the result
-    depends only on that distance, which is found by exact ranking inside
-    each grid point (a range shuffle; no grid point's rows sit in one task).
-    The grid has a fixed size, so each row is repeated a fixed number of times.
+    depends only on that distance.
     """
-    base = rows.select(F.col(x).cast("double").alias("_x"), F.col(r).cast("double").alias("_r"),
-                       F.monotonically_increasing_id().alias("_id")).dropna(subset=["_x", "_r"])
+    base = rows.select(F.col(x).cast("double").alias("_x"), F.col(r).cast("double").alias("_r")).dropna(subset=["_x", "_r"])
     base = base.checkpoint(eager=True)
     stats = base.agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"),
                      F.count(F.lit(1)).alias("_n")).first()
@@ -323,15 +352,15 @@ def residual_trend_frame(
     k = math.ceil(span * n - 1e-9)
     gvals = F.array(*[F.struct(F.lit(i).alias("gi"), F.lit(float(g)).alias("gx"))
                       for i, g in enumerate(grid)])
-    expanded = base.select("*", F.explode(gvals).alias("g")).select(
-        "_x", "_r", "_id", F.col("g.gi").alias("grid_index"), F.col("g.gx").alias("gx")
+    # Copies for the grid points live only within a task, where they are added up at once.
+    expanded = base.select("_x", "_r", F.explode(gvals).alias("g")).select(
+        "_x", "_r", F.col("g.gi").alias("grid_index"), F.col("g.gx").alias("gx")
     ).withColumn("_d", F.abs(F.col("_x") - F.col("gx")))
-    positioned = with_positions(expanded, [F.col("_d"), F.col("_id")], ["grid_index"], "_pos")
-    reach = positioned.where(F.col("_pos") == F.lit(k - 1)).select(
-        "grid_index", F.col("_d").alias("_reach")
+    reach = spark.createDataFrame(
+        list(_nth_distances(expanded.select("grid_index", "_d"), points, k).items()), "grid_index int, _reach double"
     )
     # One row per grid point.
-    near = positioned.join(F.broadcast(reach), "grid_index").where(F.col("_d") < F.col("_reach"))
+    near = expanded.join(F.broadcast(reach), "grid_index").where(F.col("_d") < F.col("_reach"))
     t = F.col("_x") - F.col("gx")
     w = F.pow(F.lit(1.0) - F.pow(F.col("_d") / F.col("_reach"), 3), 3)
     sums = near.groupBy("grid_index").agg(
