@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -211,16 +212,15 @@ def similarities(left: pa.Array, right: pa.Array, weights: Weights) -> np.ndarra
     return np.concatenate(out) if out else np.zeros(0)
 
 
-def _bands(texts: DataFrame, weights: Weights) -> DataFrame:
+def _bands(texts: DataFrame, weights: Broadcast[Weights]) -> DataFrame:
     """``(row, bands)``: one hash per band; texts without words have none."""
-    shared = texts.sparkSession.sparkContext.broadcast(weights)
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_buffer(batch.column("text"))
             for a, b in row_slices(offsets):
                 rows, keys, times = weighted_sets(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
-                slots = sketch(rows, keys, times * shared.value(keys), b - a).astype(_U)
+                slots = sketch(rows, keys, times * weights.value(keys), b - a).astype(_U)
                 slots = slots.reshape(b - a, BANDS, BAND_SLOTS)
                 total = np.broadcast_to(np.arange(BANDS, dtype=_U), (b - a, BANDS)).copy()
                 for i in range(BAND_SLOTS):
@@ -233,13 +233,12 @@ def _bands(texts: DataFrame, weights: Weights) -> DataFrame:
     return texts.select("row", "text").mapInArrow(draw, "row long, bands array<long>")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, weights: Weights) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, weights: Broadcast[Weights]) -> DataFrame:
     """The pairs whose texts are similar enough."""
-    shared = pairs.sparkSession.sparkContext.broadcast(weights)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            close = similarities(batch.column("left"), batch.column("right"), shared.value) >= SIMILARITY
+            close = similarities(batch.column("left"), batch.column("right"), weights.value) >= SIMILARITY
             yield batch.select(["a", "b"]).filter(pa.array(close))
 
     # Few rows take part in later passes; then Spark can send their numbers to the texts instead of moving these.
@@ -268,7 +267,7 @@ def _shingle_counts(texts: DataFrame) -> np.ndarray:
     return out
 
 
-def _leading_shingles(texts: DataFrame, weights: Weights) -> DataFrame:
+def _leading_shingles(texts: DataFrame, weights: Broadcast[Weights]) -> DataFrame:
     """``(row, root, key, weight, weight_left, size, size_left)``: the shingles by which similar texts meet.
 
     All texts list their shingles in one order, rare ones first. The first one
@@ -276,16 +275,16 @@ def _leading_shingles(texts: DataFrame, weights: Weights) -> DataFrame:
     leave out those after which too little is left for ``SIMILARITY``, by weight
     (``weight_left`` of ``weight``) and by number (``size_left`` of ``size``).
     """
-    shared = texts.sparkSession.sparkContext.broadcast((weights, _shingle_counts(texts)))
+    counts_of = texts.sparkSession.sparkContext.broadcast(_shingle_counts(texts))
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, often = shared.value
+        often = counts_of.value
         for batch in batches:
             data, offsets = text_buffer(batch.column("text"))
             for a, b in row_slices(offsets):
                 rows, keys, times = weighted_sets(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
                 order = np.lexsort((keys, often[(keys % _U(COUNTERS)).astype(np.int64)], rows))
-                keys, weight = keys[order], (times * weights(keys))[order]
+                keys, weight = keys[order], (times * weights.value(keys))[order]
                 counts = np.bincount(rows, minlength=b - a)
                 columns, keep = [], np.zeros(len(keys), bool)
                 for each in (weight, np.ones(len(keys))):
@@ -305,7 +304,7 @@ def _leading_shingles(texts: DataFrame, weights: Weights) -> DataFrame:
     )
 
 
-def _possible_pairs(texts: DataFrame, weights: Weights) -> DataFrame:
+def _possible_pairs(texts: DataFrame, weights: Broadcast[Weights]) -> DataFrame:
     """``(a, b)``: all pairs of ``texts (row, root, text)`` of different roots that can be similar enough."""
     leading = saved(_leading_shingles(texts, weights), "near-leading")
     # Texts of a key's largest class are only compared with the others, never among themselves.
@@ -346,7 +345,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     copies = saved(texts.select("row", *same), "near-copies")
     firsts = saved(copies.groupBy("same0", "same1").agg(F.min("row").alias("first")), "near-firsts")
     copies = saved(copies.join(firsts, ["same0", "same1"]).select("row", "first"), "near-copies")
-    weights = _common_shingles(texts)
+    # Sent once for all steps. The result reads written tables only, so it can go at the end.
+    weights = docs.sparkSession.sparkContext.broadcast(_common_shingles(texts))
     bands = saved(_bands(texts, weights), "near-bands").join(copies.filter("row = first").select("row"), "row")
     # Each entry takes along two other bands, by which the texts of a band are put in order.
     entries = bands.select("row", "bands", F.posexplode("bands").alias("i", "band")).select(
@@ -396,6 +396,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
         if not new.isEmpty():
             links = new if links is None else links.unionByName(new)
             roots = connected_components(links)
+    weights.destroy()
     if roots is None:
         classes = copies.select("row", F.col("first").alias("root"))
     else:
