@@ -18,7 +18,7 @@ from casebook.functions.timestamps import days_between, parse_month_first
 from casebook.operators.clustering import multi_kmeans, nearest_centre
 from casebook.operators.ranking import attach_scalars
 from casebook.operators.stats import long_values, quantiles, tukey_hinges
-from casebook.session import run_folder, write_table
+from casebook.session import latest_store_entry, mark_complete, new_store_entry, run_folder, write_table
 from casebook.sources import read_table
 
 RFM_COLUMNS = ["amount", "frequency", "recency"]
@@ -329,7 +329,10 @@ def kmeans_elbow(spark: SparkSession, data_dir: str, ks=range(1, 21), starts: in
 
 
 def segmentation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean lines, RFM, trim, scale, five k-means clusters, cluster profile."""
+    """Clean lines, RFM, trim, scale, five k-means clusters, cluster profile.
+
+    The profile and the scale of the three columns are saved for later placing.
+    """
     out = run_folder(spark, "segmentation_job")
     lines = ingest_job(spark, data_dir, f"{out}/ingest")["lines"]
     rfm = write_table(rfm_frame(lines), f"{out}/rfm")
@@ -345,7 +348,13 @@ def segmentation_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("frequency").alias("mean_frequency"),
         F.avg("recency").alias("mean_recency"),
     )
-    return write_table(profile, f"{out}/profile")
+    profile = write_table(profile, f"{out}/profile")
+    store = new_store_entry(spark, "segmentation", data_dir)
+    write_table(profile, f"{store}/clusters")
+    scale = trimmed.agg(*[f(c).alias(f"{n}_{c}") for c in RFM_COLUMNS for n, f in (("mean", F.avg), ("sd", F.stddev_samp))])
+    write_table(scale, f"{store}/scale")
+    mark_complete(spark, store)
+    return profile
 
 
 # --------------------------------------------------------------------------- SQL checks
