@@ -15,7 +15,9 @@ scoring, splitting and sampling run over rows again.
 from __future__ import annotations
 
 import itertools
+import json
 import math
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
 from casebook.functions.hashing import uniform_hash
+from casebook.functions.numeric import cap_upper
 from casebook.operators.encode import add_flags, flags_drop_first, learn_levels, long_flags
 from casebook.operators.linear import (
     OlsFit,
@@ -35,7 +38,7 @@ from casebook.operators.linear import (
 )
 from casebook.operators.ranking import attach_scalars, exact_split
 from casebook.operators.stats import long_values, quantiles
-from casebook.session import run_folder, write_table
+from casebook.session import latest_store_entry, mark_complete, new_store_entry, run_folder, write_table
 from casebook.sources import read_table
 from casebook.sources.text import round_trip_text
 
@@ -129,14 +132,11 @@ def cap_values(cars: DataFrame, caps: dict[str, int] = CAPS) -> tuple[DataFrame,
         c = r["column_name"]
         if abs(r["p"] - caps[c] / 100) < 1e-12:
             limit[c] = float(r["quantile"])
-    capped = cars.withColumns(
-        {
-            c: F.when(F.col(c).cast("double") > F.lit(limit[c]), F.lit(limit[c]))
-            .otherwise(F.col(c).cast("double"))
-            for c in cols
-        }
-    )
-    return capped, limit
+    return capped_at(cars, limit), limit
+
+
+def capped_at(cars: DataFrame, limits: dict[str, float]) -> DataFrame:
+    return cars.withColumns({c: cap_upper(F.col(c).cast("double"), limit) for c, limit in limits.items()})
 
 
 def risk_bands(cars: DataFrame) -> DataFrame:
@@ -186,11 +186,11 @@ def encoding_frame(cars: DataFrame, fixes=BRAND_FIXES) -> DataFrame:
     return coded.unionByName(extra)
 
 
-def prediction(fit: OlsFit) -> Column:
-    """Fitted value as a column expression from the coefficient table."""
-    out = F.lit(fit.estimates["(Intercept)"])
-    for t in fit.terms[1:]:
-        out = out + F.col(t).cast("double") * F.lit(fit.estimates[t])
+def prediction(terms: Sequence[str], estimates: dict[str, float]) -> Column:
+    """Fitted value as a column expression; the intercept is the first of the terms."""
+    out = F.lit(estimates[terms[0]])
+    for t in terms[1:]:
+        out = out + F.col(t).cast("double") * F.lit(estimates[t])
     return out
 
 
@@ -242,7 +242,7 @@ def holdout_models(design: CarDesign) -> dict:
         cands = design.with_brand_predictors if brand else design.predictors
         chosen = select_model(m, cands)
         fit = chosen["fit"]
-        r2 = r2_summary(test, F.col(RESPONSE), prediction(fit)).first()["r2"]
+        r2 = r2_summary(test, F.col(RESPONSE), prediction(fit.terms, fit.estimates)).first()["r2"]
         out[variant] = {**chosen, "test_r2": r2}
     return out
 
@@ -258,7 +258,7 @@ def repeated_holdout_frame(
     spark = design.table.sparkSession
     seeds = list(seeds)
     hashed = (
-        design.table.select(KEY, F.col(RESPONSE).cast("double").alias("_a"), prediction(fit).alias("_p"))
+        design.table.select(KEY, F.col(RESPONSE).cast("double").alias("_a"), prediction(fit.terms, fit.estimates).alias("_p"))
         .select("*", F.explode(F.array(*[F.lit(s) for s in seeds])).alias("seed"))
         .withColumn("_u", uniform_hash_seeded(F.col("seed"), F.col(KEY)))
         .withColumn("_b", F.floor(F.col("_u") * buckets))
@@ -535,7 +535,7 @@ def price_residual_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     design, _, fit = _full_fit(spark, data_dir)
     resid = design.table.select(
         F.col(RESPONSE).cast("double").alias("price"),
-        (F.col(RESPONSE).cast("double") - prediction(fit)).alias("residual"),
+        (F.col(RESPONSE).cast("double") - prediction(fit.terms, fit.estimates)).alias("residual"),
     )
     return residual_trend_frame(resid, "price", "residual")
 
@@ -552,7 +552,10 @@ def holdout_r2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pricing_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest, clean, cap, encode, select both variants, compare holdout and resampled R²."""
+    """Ingest, clean, cap, encode, select both variants, compare holdout and resampled R².
+
+    The model without brands is saved with its caps and levels for later pricing.
+    """
     out = run_folder(spark, "pricing_job")
     cars = ingest_job(spark, data_dir, f"{out}/ingest")["cars"]
     design = CarDesign(cars)
@@ -562,10 +565,15 @@ def pricing_job(spark: SparkSession, data_dir: str) -> DataFrame:
         fit = models[variant]["fit"]
         write_table(coefficient_frame(spark, fit), f"{out}/coefficients_{variant}")
     fit = models["no_brand"]["fit"]
+    store = new_store_entry(spark, "pricing", data_dir)
+    flags = [f for f in design.flags if f[0] in fit.terms]
+    meta = {"caps": design.caps, "flags": flags, "terms": fit.terms, "estimates": fit.estimates}
+    spark.createDataFrame([(json.dumps(meta),)], "meta string").write.json(f"{store}/meta")
+    mark_complete(spark, store)
     test = models["split"].where(F.col("subset") == "test")
     write_table(
-        test.select(KEY, F.col(RESPONSE).alias("price"), prediction(fit).alias("predicted"),
-                    (F.col(RESPONSE) - prediction(fit)).alias("residual")),
+        test.select(KEY, F.col(RESPONSE).alias("price"), prediction(fit.terms, fit.estimates).alias("predicted"),
+                    (F.col(RESPONSE) - prediction(fit.terms, fit.estimates)).alias("residual")),
         f"{out}/test_predictions",
     )
     per_seed = write_table(repeated_holdout_frame(design, fit), f"{out}/repeated_holdout")
@@ -582,6 +590,23 @@ def pricing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(result, f"{out}/comparison")
 
 
+def price_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(car_ID, predicted_price, residual)``: every car priced by the saved model; nothing is fitted.
+
+    Cars are capped and flagged as in training. A level that training had not
+    seen has no flag.
+    """
+    store = latest_store_entry(spark, "pricing", data_dir)
+    if store is None:
+        pricing_job(spark, data_dir)
+        store = latest_store_entry(spark, "pricing", data_dir)
+    meta = json.loads(spark.read.json(f"{store}/meta").first()["meta"])
+    prepared = add_flags(risk_bands(capped_at(load_cars(spark, data_dir), meta["caps"])), [tuple(f) for f in meta["flags"]])
+    price = prediction(meta["terms"], meta["estimates"])
+    scored = prepared.select(KEY, price.alias("predicted_price"), (F.col(RESPONSE) - price).alias("residual"))
+    return write_table(scored, f"{run_folder(spark, 'price_scoring_job')}/prices")
+
+
 # --------------------------------------------------------------------------- SQL checks
 
 CAR_BRAND_CLEANUP_SQL = """

@@ -163,3 +163,17 @@ def test_split_is_seventy_percent(spark, sf001):
     assert int(split[split.subset == "train"]["count"].iloc[0]) == math.floor(0.7 * n)
     sql = duckdb_frame("SELECT count(*) AS n FROM car_listings", sf001)
     assert int(sql.n.iloc[0]) == n
+
+
+def test_saved_model_prices_all_cars_as_the_study_did(spark, sf0001):
+    pricing.pricing_job(spark, sf0001)
+    priced = pricing.price_scoring_job(spark, sf0001).toPandas().set_index("car_ID")
+    cars = pricing.load_cars(spark, sf0001)
+    listed = cars.toPandas().set_index("car_ID").price
+    assert np.allclose(listed[priced.index] - priced.predicted_price, priced.residual)
+    design = pricing.CarDesign(cars)
+    fit = pricing.holdout_models(design)["no_brand"]["fit"]
+    want = design.table.select("car_ID", pricing.prediction(fit.terms, fit.estimates).alias("p")).toPandas().set_index("car_ID").p
+    assert np.allclose(want[priced.index], priced.predicted_price)
+    caps = pricing.capped_at(cars, {"horsepower": 100.0}).toPandas().horsepower
+    assert caps.max() == 100.0
