@@ -15,13 +15,13 @@ model here is linear in the columns it is given.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from casebook.operators.moments import _emit, right_sized, sum_partials
 
@@ -90,7 +90,11 @@ def _loss_and_grad(features: str, label: str, fold: str | None, width: int,
     return run
 
 
-def _lbfgs(fun, x0: np.ndarray, memory: int = 10, tol: float = 1e-6, max_iter: int = 1000,
+# Training steps after which a fit ends with a warning.
+MAX_STEPS = 1000
+
+
+def _lbfgs(fun, x0: np.ndarray, memory: int = 10, tol: float = 1e-6, max_iter: int = MAX_STEPS,
            rel_change: float = 1e-7):
     """Minimise ``fun`` (returning value and gradient) with L-BFGS and Armijo backtracking."""
     x = x0.copy()
@@ -159,7 +163,7 @@ def fit_linear_svm(
     input should be a written or checkpointed table: it is read once per
     iteration. Training stops when the largest gradient entry falls below
     ``tol`` times its first value or the objective changes by less than
-    ``rel_change`` relative to itself.
+    ``rel_change`` relative to itself. It warns if ``MAX_STEPS`` come first.
     """
     width = len(df.select(features).first()[0])
     m = len(configs) * len(classes)
@@ -181,6 +185,8 @@ def fit_linear_svm(
         return value, np.concatenate([gw.ravel(), gb])
 
     theta, value, iters = _lbfgs(fun, np.zeros(width * m + m), tol=tol, rel_change=rel_change)
+    if iters == MAX_STEPS:
+        warnings.warn(f"training stopped after {iters} steps before it had converged", RuntimeWarning, stacklevel=2)
     w = theta[: width * m].reshape(width, m)
     bias = theta[width * m:] - centre @ w
     return SvmFit(list(classes), list(configs), w, bias, iters, value)
@@ -221,15 +227,3 @@ def predict(df: DataFrame, fit: SvmFit, features: str, keep: Sequence[str],
             yield pa.RecordBatch.from_arrays(arrays, names=keep + [name])
 
     return df.select(*keep, features).mapInArrow(run, out_schema)
-
-
-def predict_all(df: DataFrame, fit: SvmFit, features: str, keep: Sequence[str]) -> DataFrame:
-    """Predicted class of every config, long form: ``(*keep, config, predicted)``."""
-    parts = [
-        predict(df, fit, features, keep, i).withColumn("config", F.lit(i))
-        for i in range(len(fit.configs))
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

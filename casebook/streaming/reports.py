@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 from casebook.functions.timestamps import parse_day_first, parse_month_first
 from casebook.session import run_folder
 
+#: Bytes of new files that a batch takes, or one larger file.
+BATCH_BYTES = 1 << 30
+
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -33,10 +36,10 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
-def stream_table(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet folder at ``path`` (or one Parquet file), a few files per batch."""
+def stream_table(spark: SparkSession, path: str, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
+    """Stream the Parquet folder at ``path`` (or one Parquet file), in batches of about ``bytes_per_batch``."""
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
     if _is_folder(spark, path):
         return reader.parquet(path)
     # A file source watches folders: watch the file's folder for that one name.
@@ -76,7 +79,7 @@ def run_report(
     source: str,
     report: Callable[[DataFrame], DataFrame],
     folder: str,
-    files_per_batch: int = 1,
+    bytes_per_batch: int = BATCH_BYTES,
 ) -> DataFrame:
     """Run ``report`` over the stream of ``source`` until it is caught up; return the latest snapshot.
 
@@ -88,7 +91,7 @@ def run_report(
         batch.write.mode("overwrite").parquet(f"{snapshots}/batch={batch_id:012d}")
 
     query = (
-        report(stream_table(spark, source, files_per_batch))
+        report(stream_table(spark, source, bytes_per_batch))
         .writeStream.outputMode("complete")
         .option("checkpointLocation", f"{folder}/checkpoint")
         .foreachBatch(publish)
