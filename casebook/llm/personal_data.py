@@ -35,8 +35,8 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _ANCHOR = re.compile(r"[0-9@]+")
 
 WINDOW, STRIDE = 64, 32
-#: Texts, and windows of them, that the tagger is trained on at most.
-TRAINING_TEXTS, TRAINING_WINDOWS = 4000, 1500
+#: About how many texts, how many windows of each and how many windows in all the tagger is trained on at most.
+TRAINING_TEXTS, TEXT_WINDOWS, TRAINING_WINDOWS = 4000, 8, 1500
 _CHARACTERS, _INPUT, _HIDDEN, _TAGS = 130, 12, 16, 1 + 2 * len(KINDS)
 
 
@@ -258,18 +258,23 @@ def apart(spans: list[Span], taken: list[Span] = []) -> list[Span]:
     return kept
 
 
-def train_tagger(labelled: list[tuple[str, list[Span]]], rounds: int = 8, size: int = 64, seed: int = 0) -> Tagger:
-    """Fit the tagger to texts with their spans."""
+def labelled_windows(text: str, spans: list[Span], most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Characters and tags of the text's windows, of ``most`` ones spread over it if there are more."""
+    starts = window_starts(text)
+    if most and len(starts) > most:
+        starts = [starts[i] for i in np.linspace(0, len(starts) - 1, most).astype(int)]
+    if not starts:
+        return np.zeros((0, WINDOW), np.int64), np.zeros((0, WINDOW), np.int64)
+    own = np.append(_tags(len(text), spans), np.zeros(WINDOW, np.int64))
+    at = np.minimum(np.array(starts)[:, None] + np.arange(WINDOW), len(own) - 1)
+    return _window_matrix(_characters(text), starts), own[at]
+
+
+def train_tagger(x: np.ndarray, y: np.ndarray, rounds: int = 8, size: int = 64, seed: int = 0) -> Tagger:
+    """Fit the tagger to windows of characters with their tags."""
     model, draw = Tagger(seed), np.random.default_rng(seed)
-    windows, tags = [], []
-    for text, spans in labelled:
-        if starts := window_starts(text):
-            windows.append(_window_matrix(_characters(text), starts))
-            own = np.append(_tags(len(text), spans), np.zeros(WINDOW, np.int64))
-            tags.append(own[np.minimum(np.array(starts)[:, None] + np.arange(WINDOW), len(own) - 1)])
-    if not windows:
+    if not len(x):
         return model
-    x, y = np.concatenate(windows), np.concatenate(tags)
     chosen = draw.permutation(len(x))[:TRAINING_WINDOWS]
     m = {k: np.zeros_like(v) for k, v in model.parameters.items()}
     v = {k: np.zeros_like(a) for k, a in model.parameters.items()}
@@ -286,11 +291,24 @@ def train_tagger(labelled: list[tuple[str, list[Span]]], rounds: int = 8, size:
 
 
 def fit_tagger(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Tagger:
-    """Train on pattern-labelled texts, at most ``TRAINING_TEXTS`` short ones with a digit or an @."""
-    usable = docs.filter(F.col(text).rlike("[0-9@]") & (F.octet_length(text) <= 4000))
-    rows = usable.select(F.col(text).alias("text"), F.xxhash64(key, text).alias("h")).orderBy("h").limit(TRAINING_TEXTS)
-    texts = rows.toArrow()["text"].to_pylist()
-    return train_tagger([(t, pattern_spans(t)) for t in texts])
+    """Train on pattern-labelled windows of about ``TRAINING_TEXTS`` texts with a digit or an @, of any length.
+
+    The texts are chosen by a hash, and only windows of them leave the tasks.
+    """
+    usable = docs.filter(F.col(text).rlike("[0-9@]")).select(F.xxhash64(key, text).alias("order"), F.col(text).alias("text"))
+    share = TRAINING_TEXTS / max(usable.count(), 1)
+    # Hashes are spread evenly from -2**63 on.
+    chosen = usable.filter(F.col("order").cast("double") <= (2 * min(share, 1.0) - 1) * 2.0**63)
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [labelled_windows(t, pattern_spans(t), TEXT_WINDOWS) for t in batch.column("text").to_pylist()]
+            own = [pa.array([p[i].astype(np.int16).tobytes() for p in parts], pa.binary()) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([batch.column("order"), *own], ["order", "characters", "tags"])
+
+    found = chosen.mapInArrow(windows, "order long, characters binary, tags binary").toArrow().sort_by("order")
+    x, y = (np.frombuffer(b"".join(found[c].to_pylist()), np.int16).reshape(-1, WINDOW).astype(np.int64) for c in ("characters", "tags"))
+    return train_tagger(x, y)
 
 
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])

@@ -149,7 +149,8 @@ def test_personal_data_patterns_and_tagger():
         assert [s for s in personal_data.pattern_spans(odd) if s[0] == "email"] == emails
     draw = np.random.default_rng(3)
     made = ["see " * draw.integers(1, 9) + f"u{i}@mail{i % 7}.example.com now " * (i % 3 > 0) + f"room {i}" for i in range(300)]
-    model = personal_data.train_tagger([(t, personal_data.pattern_spans(t)) for t in made[:250]])
+    windows = [personal_data.labelled_windows(t, personal_data.pattern_spans(t)) for t in made[:250]]
+    model = personal_data.train_tagger(*map(np.concatenate, zip(*windows)))
     want = [personal_data.pattern_spans(t) for t in made[250:]]
     got = [sorted(s) for s in model.spans(made[250:])]
     assert sum(a == b for a, b in zip(want, got, strict=True)) > 45
@@ -217,3 +218,16 @@ def test_spans_apart_equal_comparing_all():
         if all(s[2] <= o[1] or o[2] <= s[1] for o in (*taken, *kept)):
             kept.append(s)
     assert personal_data.apart(rest, taken) == kept
+
+
+def test_tagger_learns_from_long_texts_too(spark, monkeypatch):
+    """The address is made up for the test."""
+    text = "word " * 3000 + "write to a.b@mail.example.com now " + "word " * 3000 + "room 7 " * 400
+    seen = []
+    monkeypatch.setattr(personal_data, "train_tagger", lambda x, y: seen.append((x, y)))
+    personal_data.fit_tagger(spark.createDataFrame([(1, text), (2, "no such thing"), (3, None)], "doc_id long, text string"))
+    (x, y), = seen
+    assert x.shape == y.shape == (personal_data.TEXT_WINDOWS, personal_data.WINDOW)
+    assert "".join(map(chr, x[0][y[0] > 0])) in "a.b@mail.example.com" and (y[0] > 0).any() and not y[1:].all(1).any()
+    personal_data.fit_tagger(spark.createDataFrame([], "doc_id long, text string"))
+    assert seen[1][0].shape == (0, personal_data.WINDOW)
