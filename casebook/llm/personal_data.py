@@ -203,6 +203,7 @@ class Tagger:
         starts = [window_starts(t) for t in texts]
         owner = np.repeat(np.arange(len(texts)), [len(s) for s in starts])
         found: list[list[tuple[int, Span]]] = [[] for _ in texts]
+        cut: list[list[Span]] = [[] for _ in texts]
         begin = [s for own in starts for s in own]
         parts = [_window_matrix(_characters(t), s) for t, s in zip(texts, starts, strict=True) if s]
         windows = np.concatenate(parts) if parts else np.zeros((0, WINDOW), np.int64)
@@ -213,11 +214,15 @@ class Tagger:
                 for kind, s, e in tagged_spans(tags[w].tolist()):
                     end = min(base + e, len(texts[text]))
                     edges = (s if base else WINDOW, WINDOW - e if base + WINDOW < len(texts[text]) else WINDOW)
-                    if end > base + s and min(edges) > 0:
-                        found[text].append((-min(edges), (kind, base + s, end)))
+                    if end > base + s:
+                        span = kind, base + s, end
+                        if min(edges) > 0:
+                            found[text].append((-min(edges), span))
+                        else:
+                            cut[text].append(span)
         return [
-            apart([s for _, s in sorted(f) if _plausible(s[0], text[s[1] : s[2]])])
-            for f, text in zip(found, texts, strict=True)
+            apart([s for s in [*(s for _, s in sorted(f)), *rejoined(c)] if _plausible(s[0], text[s[1] : s[2]])])
+            for f, c, text in zip(found, cut, texts, strict=True)
         ]
 
 
@@ -240,6 +245,17 @@ def tagged_spans(tags: list[int]) -> list[Span]:
     return spans
 
 
+def rejoined(pieces: list[Span]) -> list[Span]:
+    """Spans put together from overlapping pieces of one kind, each cut off by its window."""
+    spans: list[Span] = []
+    for kind, start, end in sorted(pieces):
+        if spans and spans[-1][0] == kind and start < spans[-1][2]:
+            spans[-1] = kind, spans[-1][1], max(end, spans[-1][2])
+        else:
+            spans.append((kind, start, end))
+    return spans
+
+
 def apart(spans: list[Span], taken: list[Span] = []) -> list[Span]:
     """The spans that overlap neither ``taken`` nor an earlier one of theirs."""
     # What is taken, as ranges in order that don't overlap.

@@ -231,3 +231,24 @@ def test_tagger_learns_from_long_texts_too(spark, monkeypatch):
     assert "".join(map(chr, x[0][y[0] > 0])) in "a.b@mail.example.com" and (y[0] > 0).any() and not y[1:].all(1).any()
     personal_data.fit_tagger(spark.createDataFrame([], "doc_id long, text string"))
     assert seen[1][0].shape == (0, personal_data.WINDOW)
+
+
+def test_spans_longer_than_a_window_are_put_together():
+    """The address is made up for the test; every window tags its letters as an address."""
+    name = "a" * 150
+    text = "x " * 40 + name + "@mail.example.com" + " x" * 40
+    first, last = text.index(name), text.index(" x", 90)
+
+    class Sure(personal_data.Tagger):
+        def decode(self, windows):
+            starts = personal_data.window_starts(text)
+            tags = np.zeros((len(windows), personal_data.WINDOW), np.int64)
+            for row, start in zip(tags, starts, strict=True):
+                inside = np.arange(start, start + len(row))
+                row[(inside >= first) & (inside < last)] = 2
+                row[np.flatnonzero(row)[:1]] = 1
+            return tags
+
+    (spans,) = Sure(0).spans([text])
+    assert len(spans) == 1 and spans[0][0] == "email" and spans[0][2] == last and last - spans[0][1] > 32
+    assert personal_data.rejoined([("ip", 5, 9), ("email", 0, 6), ("email", 4, 9), ("ip", 9, 12)]) == [("email", 0, 9), ("ip", 5, 9), ("ip", 9, 12)]
