@@ -50,6 +50,8 @@ COMMON = 1e-3
 LEAST_WEIGHT = 0.5
 #: Texts that a task counts shingles over, where partitions are smaller.
 TASK_TEXTS = 10_000
+#: Different shingles whose counts a task holds.
+HELD_SHINGLES = 20_000_000
 #: Counters by which rare shingles are told from frequent ones among texts left to compare.
 COUNTERS = 1 << 18
 #: Texts with the same leading shingle that a task compares with the others at a time.
@@ -145,16 +147,25 @@ def _common_shingles(texts: DataFrame) -> Weights:
 
     A task reports the shingles found in more than a fifth of ``COMMON`` of the
     texts it has at hand; a shingle that is common overall loses at most that
-    share of its count. Small partitions are read together, as among few texts
-    every shingle looks common.
+    share of its count. Among few texts every shingle looks common. So small
+    partitions are read together, and counts are held until they cover
+    ``TASK_TEXTS`` texts or ``HELD_SHINGLES`` different shingles.
     """
     total = texts.count()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, seen = [], 0, 0
+        keys, times = np.zeros(0, _U), np.zeros(0, np.int64)
+
+        def add_up() -> tuple[np.ndarray, np.ndarray]:
+            new, often = np.unique(np.concatenate(held), return_counts=True) if held else (keys[:0], times[:0])
+            both = np.concatenate((keys, new))
+            order = np.argsort(both, kind="stable")
+            both, n = both[order], np.concatenate((times, often))[order]
+            first = np.flatnonzero(np.append(True, both[1:] != both[:-1])) if len(both) else np.zeros(0, np.int64)
+            return both[first], np.add.reduceat(n, first) if len(first) else n
 
         def report() -> pa.RecordBatch:
-            keys, times = np.unique(np.concatenate(held), return_counts=True) if held else (np.zeros(0, _U),) * 2
             often = times > COMMON / 5 * seen
             return pa.RecordBatch.from_arrays(
                 [pa.array(keys[often].astype(np.int64)), pa.array(times[often].astype(np.int64))], ["key", "texts"]
@@ -163,12 +174,15 @@ def _common_shingles(texts: DataFrame) -> Weights:
         for batch in batches:
             data, offsets = text_buffer(batch.column("text"))
             for a, b in row_slices(offsets):
-                keys = weighted_sets(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])[1]
-                held.append(keys)
-                size, seen = size + len(keys), seen + b - a
+                held.append(weighted_sets(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])[1])
+                size, seen = size + len(held[-1]), seen + b - a
                 if size > 5_000_000:
-                    yield report()
-                    held, size, seen = [], 0, 0
+                    keys, times = add_up()
+                    held, size = [], 0
+                    if seen >= TASK_TEXTS or len(keys) > HELD_SHINGLES:
+                        yield report()
+                        keys, times, seen = keys[:0], times[:0], 0
+        keys, times = add_up()
         yield report()
 
     found = (
@@ -336,7 +350,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     In a band shared by many texts each is compared with the band's first text
     and with its neighbour in the order of another band. Bands that still hold
     texts of different classes are gone through again in further orders, until
-    a pass finds no new link. The texts of bands that are mixed even then meet
+    a pass adds less than a tenth to the links. The texts of bands that are mixed even then meet
     by their rarest shingles, which leaves out no pair that is similar enough.
     """
     rows = numbered(docs, "near-rows")
@@ -361,7 +375,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     texts = saved(texts.join(entries.select("row"), "row", "left_semi"), "near-texts")
     links = tried = None
     roots = None
-    order = 1
+    order, few = 1, False
     while True:
         by = [F.xxhash64(F.lit(order // 2), f"by{step}") for step in ((1, 8) if order % 2 else (8, 1))]
         if roots is None:
@@ -372,6 +386,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
         if roots is not None:
             mixed = member.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
             member = saved(member.join(saved(mixed.select("band"), "near-mixed"), "band"), "near-members")
+        if few:
+            break
         ordered = with_next(member, ["band"], ["by", "then", "row"], ["row", "root"])
         pairs = ordered.select("row", F.explode(F.array(F.struct(F.col("next_row").alias("to"), F.col("next_root").alias("at")), F.struct(F.col("lead").alias("to"), F.lit(None).cast("long").alias("at")))).alias("other"), "root")
         pairs = pairs.filter("other.to is not null and other.to != row and (other.at is null or other.at != root)").select(
@@ -388,7 +404,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
             break
         links = new if links is None else links.unionByName(new)
         roots = connected_components(links)
-        order += 1
+        order, few = order + 1, 10 * new.count() < links.count()
     if tried is not None:
         left = saved(member.select("row", "root").distinct(), "near-left")
         pairs = _possible_pairs(texts.join(left, "row"), weights).join(tried, ["a", "b"], "left_anti")
