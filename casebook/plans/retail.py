@@ -9,7 +9,6 @@ work on the raw lines.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from casebook.functions.timestamps import days_between, parse_month_first
 from casebook.operators.clustering import multi_kmeans, nearest_centre
 from casebook.operators.ranking import attach_scalars
 from casebook.operators.stats import long_values, quantiles, tukey_hinges
-from casebook.session import latest_store_entry, mark_complete, new_store_entry, run_folder, write_table
+from casebook.session import mark_complete, new_store_entry, run_folder, write_table
 from casebook.sources import read_table
 
 RFM_COLUMNS = ["amount", "frequency", "recency"]
