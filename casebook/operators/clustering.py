@@ -32,6 +32,16 @@ class KMeansRun:
 _PARTIAL_SCHEMA = "config int, cluster int, n long, sse double, sums array<double>"
 
 
+def _nearest(x: Sequence[np.ndarray], centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Nearest centre of each row, the first on ties, and the squared distance to it; ``x`` holds columns."""
+    lab, best = np.zeros(len(x[0]), np.int64), np.full(len(x[0]), np.inf)
+    for j, centre in enumerate(centres):
+        d2 = sum((values - v) ** 2 for values, v in zip(x, centre, strict=True))
+        lab[d2 < best] = j
+        np.minimum(best, d2, out=best)
+    return lab, best
+
+
 def _partial_sums(columns: list[str], centres: list[np.ndarray]):
     """Per-partition counts, squared errors and coordinate sums per configuration."""
 
@@ -42,17 +52,13 @@ def _partial_sums(columns: list[str], centres: list[np.ndarray]):
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            x = np.column_stack(
-                [batch.column(c).to_numpy(zero_copy_only=False).astype(float) for c in columns]
-            )
+            x = [batch.column(c).to_numpy(zero_copy_only=False).astype(float) for c in columns]
             for i, cen in enumerate(centres):
-                d2 = ((x[:, None, :] - cen[None, :, :]) ** 2).sum(axis=2)
-                lab = np.argmin(d2, axis=1)
-                best = d2[np.arange(len(lab)), lab]
+                lab, best = _nearest(x, cen)
                 acc_n[i] += np.bincount(lab, minlength=len(cen))
                 acc_sse[i] += np.bincount(lab, weights=best, minlength=len(cen))
-                for j in range(x.shape[1]):
-                    acc_sum[i][:, j] += np.bincount(lab, weights=x[:, j], minlength=len(cen))
+                for j, values in enumerate(x):
+                    acc_sum[i][:, j] += np.bincount(lab, weights=values, minlength=len(cen))
         cfg, clu, ns, sses, sums = [], [], [], [], []
         for i, cen in enumerate(centres):
             for j in range(len(cen)):
