@@ -50,7 +50,7 @@ COMMON = 1e-3
 LEAST_WEIGHT = 0.5
 #: Texts that a task counts shingles over, where partitions are smaller.
 TASK_TEXTS = 10_000
-#: Different shingles whose counts a task holds.
+#: Different shingles whose counts a task holds before it reports early.
 HELD_SHINGLES = 20_000_000
 #: Counters by which rare shingles are told from frequent ones among texts left to compare.
 COUNTERS = 1 << 18
@@ -142,53 +142,58 @@ def sketch(rows: np.ndarray, keys: np.ndarray, weight: np.ndarray, n: int) -> np
     return out.reshape(n, _SLOTS)
 
 
-def _common_shingles(texts: DataFrame) -> Weights:
-    """Document frequencies over all texts, kept for common shingles only.
+def repeated_shingles(batches: Iterator[pa.RecordBatch], added: int = 5_000_000) -> Iterator[pa.RecordBatch]:
+    """``(key, texts)``: shingles in more than a fifth of ``COMMON`` of the texts given, reported once.
 
-    A task reports the shingles found in more than a fifth of ``COMMON`` of the
-    texts it has at hand; a shingle that is common overall loses at most that
-    share of its count. Among few texts every shingle looks common. So small
-    partitions are read together, and counts are held until they cover
-    ``TASK_TEXTS`` texts or ``HELD_SHINGLES`` different shingles.
+    After every ``added`` shingles, those found in less than half that share so far are let go.
+    What a shingle can have lost by then is remembered, so no count is short by more than that share.
     """
-    total = texts.count()
+    held, size, seen, before = [], 0, 0, 0
+    keys, times, lost = np.zeros(0, _U), np.zeros(0, np.int64), np.zeros(0)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, seen = [], 0, 0
-        keys, times = np.zeros(0, _U), np.zeros(0, np.int64)
-
-        def add_up() -> tuple[np.ndarray, np.ndarray]:
-            new, often = np.unique(np.concatenate(held), return_counts=True) if held else (keys[:0], times[:0])
-            both = np.concatenate((keys, new))
-            order = np.argsort(both, kind="stable")
-            both, n = both[order], np.concatenate((times, often))[order]
-            first = np.flatnonzero(np.append(True, both[1:] != both[:-1])) if len(both) else np.zeros(0, np.int64)
-            return both[first], np.add.reduceat(n, first) if len(first) else n
-
-        def report() -> pa.RecordBatch:
-            often = times > COMMON / 5 * seen
-            return pa.RecordBatch.from_arrays(
-                [pa.array(keys[often].astype(np.int64)), pa.array(times[often].astype(np.int64))], ["key", "texts"]
-            )
+    def add_up(share: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        new, often = np.unique(np.concatenate(held), return_counts=True) if held else (keys[:0], times[:0])
+        both = np.concatenate((keys, new))
+        order = np.argsort(both, kind="stable")
+        both, n = both[order], np.concatenate((times, often))[order]
+        first = np.flatnonzero(np.append(True, both[1:] != both[:-1])) if len(both) else np.zeros(0, np.int64)
+        n = np.add.reduceat(n, first) if len(first) else n
+        missed = np.concatenate((lost, np.full(len(new), COMMON / 10 * before)))[order[first]]
+        often = n + missed > share * seen
+        return both[first][often], n[often], missed[often]
+
+    def report() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(times)], ["key", "texts"])
+
+    for batch in batches:
+        data, offsets = text_buffer(batch.column("text"))
+        for a, b in row_slices(offsets):
+            held.append(weighted_sets(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])[1])
+            size, seen = size + len(held[-1]), seen + b - a
+            if size > added:
+                keys, times, lost = add_up(COMMON / 10)
+                held, size, before = [], 0, seen
+                # Only among few and very long texts; nothing is rare there yet.
+                if len(keys) > HELD_SHINGLES:
+                    yield report()
+                    keys, times, lost, seen, before = keys[:0], times[:0], lost[:0], 0, 0
+    keys, times, lost = add_up(COMMON / 5)
+    yield report()
 
-        for batch in batches:
-            data, offsets = text_buffer(batch.column("text"))
-            for a, b in row_slices(offsets):
-                held.append(weighted_sets(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])[1])
-                size, seen = size + len(held[-1]), seen + b - a
-                if size > 5_000_000:
-                    keys, times = add_up()
-                    held, size = [], 0
-                    if seen >= TASK_TEXTS or len(keys) > HELD_SHINGLES:
-                        yield report()
-                        keys, times, seen = keys[:0], times[:0], 0
-        keys, times = add_up()
-        yield report()
 
+def _common_shingles(texts: DataFrame) -> Weights:
+    """Document frequencies over all texts, kept for common shingles only.
+
+    A task reports the shingles found in more than a fifth of ``COMMON`` of its
+    texts; a shingle that is common overall loses at most that share of its
+    count. Among few texts every shingle looks common, so small partitions are
+    read together.
+    """
+    total = texts.count()
     found = (
         texts.select("text")
         .coalesce(total // TASK_TEXTS + 1)
-        .mapInArrow(count, "key long, texts long")
+        .mapInArrow(repeated_shingles, "key long, texts long")
         .groupBy("key")
         .agg(F.sum("texts").alias("texts"))
         .filter(F.col("texts") >= COMMON * 0.8 * total)

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from casebook.llm import exact, near
@@ -103,3 +104,13 @@ def test_near_copies_meet_inside_a_family_of_one_form(spark):
     draw.shuffle(rows)
     found = near.near_duplicates(_docs(spark, rows)).select("doc.doc_id", "class_id", "class_size").collect()
     assert all((r.class_id, r.class_size) == (r.doc_id // 2 * 2, 2) for r in found) and len(found) == 1400
+
+
+def test_rare_shingles_are_not_reported_from_the_last_texts():
+    # Every text has two runs of five words of its own; every hundredth text also has a common one.
+    texts = [f"a{i} b{i} c{i} d{i} e{i} f{i}" + " one two three four five" * (i % 100 == 0) for i in range(12_000)]
+    batches = pa.table({"text": texts}).to_batches(max_chunksize=1000)
+    found = pa.Table.from_batches(near.repeated_shingles(iter(batches), added=20_000))
+    assert found.column("texts").to_pylist() == [120]
+    whole = pa.Table.from_batches(near.repeated_shingles(iter(batches)))
+    assert whole.equals(found)
