@@ -152,15 +152,24 @@ def repeated_shingles(batches: Iterator[pa.RecordBatch], added: int = 5_000_000)
     keys, times, lost = np.zeros(0, _U), np.zeros(0, np.int64), np.zeros(0)
 
     def add_up(share: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        new, often = np.unique(np.concatenate(held), return_counts=True) if held else (keys[:0], times[:0])
-        both = np.concatenate((keys, new))
-        order = np.argsort(both, kind="stable")
-        both, n = both[order], np.concatenate((times, often))[order]
-        first = np.flatnonzero(np.append(True, both[1:] != both[:-1])) if len(both) else np.zeros(0, np.int64)
-        n = np.add.reduceat(n, first) if len(first) else n
-        missed = np.concatenate((lost, np.full(len(new), COMMON / 10 * before)))[order[first]]
-        often = n + missed > share * seen
-        return both[first][often], n[often], missed[often]
+        new = np.concatenate([keys[:0], *held])
+        held.clear()
+        new.sort()
+        first = np.flatnonzero(np.append(True, new[1:] != new[:-1])) if len(new) else np.zeros(0, np.int64)
+        new, n = new[first], np.diff(np.append(first, len(new)))
+        # Most new shingles are rare and let go at once, so only the few others are put with those kept.
+        at = np.searchsorted(new, keys)
+        again = np.flatnonzero(at < len(new))
+        again = again[new[at[again]] == keys[again]]
+        total, missed = times.copy(), COMMON / 10 * before
+        total[again] += n[at[again]]
+        n[at[again]] = 0
+        old, fresh = total + lost > share * seen, np.flatnonzero((n > 0) & (n > share * seen - missed))
+        return (
+            np.concatenate((keys[old], new[fresh])),
+            np.concatenate((total[old], n[fresh])),
+            np.concatenate((lost[old], np.full(len(fresh), missed))),
+        )
 
     def report() -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(times)], ["key", "texts"])
@@ -172,7 +181,7 @@ def repeated_shingles(batches: Iterator[pa.RecordBatch], added: int = 5_000_000)
             size, seen = size + len(held[-1]), seen + b - a
             if size > added:
                 keys, times, lost = add_up(COMMON / 10)
-                held, size, before = [], 0, seen
+                size, before = 0, seen
                 # Only among few and very long texts; nothing is rare there yet.
                 if len(keys) > HELD_SHINGLES:
                     yield report()
