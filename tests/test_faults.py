@@ -46,3 +46,15 @@ def test_area_and_kappa_of_very_large_counts(spark, monkeypatch):
 def test_t_distribution(spark):
     assert t_two_sided_p(2.0, 10) == pytest.approx(0.0733880347707)
     assert t_two_sided_p(-2.228138852, 10) == pytest.approx(0.05)
+
+
+def test_times_in_every_accepted_shape(spark):
+    """The texts are made up for the test."""
+    rows = [
+        ("parse_month_first", " 2/1/2019 7:48 ", "2019-02-01 07:48:00"), ("parse_month_first", "2/1/2019 7:48:09", None),
+        ("parse_day_first", "1/2/2019 7:48", "2019-02-01 07:48:00"), ("parse_day_first", "1/2/2019 7:48:09", "2019-02-01 07:48:09"),
+        ("parse_day_first", "01-02-2019 07:48:09", "2019-02-01 07:48:09"), ("parse_day_first", "1-2/2019 7:48", None),
+        ("parse_ymd_hms", "2019-02-01 07:48:09", "2019-02-01 07:48:09"), ("parse_ymd_hms", "2019-02-01 07:61:09", None),
+    ]
+    got = spark.range(1).select(*[getattr(timestamps, f)(F.lit(text)).cast("string").alias(str(i)) for i, (f, text, _) in enumerate(rows)])
+    assert list(got.first()) == [time for _, _, time in rows]
