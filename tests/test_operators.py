@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from casebook.operators.clustering import multi_kmeans
 from casebook.operators.logistic import LogisticData
+from casebook.operators.moments import right_sized
 from casebook.operators.stats import quantiles, tukey_hinges
 from casebook.sources.text import read_text, round_trip_text
 
@@ -73,3 +74,11 @@ def test_a_repeated_predictor_does_not_raise_the_logistic_aic(spark):
     assert one.converged and both.converged
     assert (one.rank, both.rank) == (2, 2)
     assert both.aic == pytest.approx(one.aic)
+
+
+def test_large_design_tables_use_all_tasks(spark):
+    rows = spark.range(1000).coalesce(1)
+    spread = right_sized(rows, 20_000)
+    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spread.count() == 1000
+    assert right_sized(spark.range(1000), 10).rdd.getNumPartitions() == 1
