@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from casebook.operators.clustering import multi_kmeans
 from casebook.operators.logistic import LogisticData
-from casebook.operators.moments import right_sized
+from casebook.operators.moments import _emit, right_sized, sum_partials
 from casebook.operators.stats import quantiles, tukey_hinges
 from casebook.sources.text import read_text, round_trip_text
 
@@ -82,3 +82,19 @@ def test_large_design_tables_use_all_tasks(spark):
     assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert spread.count() == 1000
     assert right_sized(spark.range(1000), 10).rdd.getNumPartitions() == 1
+
+
+def test_driver_receives_one_long_vector(spark, monkeypatch):
+    rows, received = spark.range(0, 40, 1, 4), []
+    to_arrow = type(rows).toArrow
+
+    def counted(df):
+        received.append(to_arrow(df))
+        return received[-1]
+
+    def run(batches):
+        yield _emit(np.full(10_000, float(sum(b.num_rows for b in batches))))
+
+    monkeypatch.setattr(type(rows), "toArrow", counted)
+    assert (sum_partials(rows, run, 10_000) == 40).all()
+    assert sum(t.num_rows for t in received) == 10_000
