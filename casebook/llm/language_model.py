@@ -5,9 +5,10 @@ with its own context tree over the bytes before it. A node of a tree estimates
 its decision by the Krichevsky-Trofimov rule, and context-tree weighting mixes
 the estimates of all depths by how well each has described the corpus so far.
 
-All counts come from one pass over the corpus. The trees are then small enough
-to send to every task: they keep the contexts that make up a fixed share of the
-corpus, and what lies in rarer ones counts in a common leaf of their parent.
+All counts come from one pass over the texts, and every context counts. Longer
+contexts that end in the same two bytes form trees of their own, so tasks build
+them side by side; only those of up to one byte are joined on the driver. Runs of
+bytes that are frequent are then looked up in the tasks, all others by a join.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +27,12 @@ from casebook.sources import read_table
 
 #: Bytes of context.
 DEPTH = 3
-#: Contexts of at least this share of all bytes are kept: at most 1 / share for each depth.
-CONTEXT_SHARE = 1e-7
+#: Contexts of fewer bytes form the trees' top, of at most 255 * 256 nodes for each depth.
+TOP = 2
+#: Runs of bytes of at least this share of all are looked up in the tasks, the rest by a join.
+GRAM_SHARE = 1e-7
+#: Runs of bytes whose trees a task builds at once; those that end in the same context are at most 65,536.
+GROUP_GRAMS = 250_000
 #: Tokens of at least this share of all tokens are looked up in the tasks, the rest by a join.
 TOKEN_SHARE = 1e-6
 _END = np.uint64(0x5851F42D4C957F2D)
@@ -56,35 +62,40 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def corpus_counts(texts: DataFrame) -> DataFrame:
-    """``(kind, key, times)``: how often each token and each run of bytes occurs in ``text``."""
+    """``(kind, key, times, seen)``: how often each token and each run of bytes occurs in ``text``.
+
+    ``times`` counts the texts for which ``learn`` holds, ``seen`` all of them.
+    Tokens are counted where ``learn`` holds only.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, list[np.ndarray]] = {"token": [], "bytes": []}
+        held: dict[tuple[str, bool], list[np.ndarray]] = {("token", True): [], ("bytes", True): [], ("bytes", False): []}
 
-        def report(kind: str) -> pa.RecordBatch:
-            keys, times = np.unique(np.concatenate(held[kind]), return_counts=True)
-            held[kind] = []
+        def report(kind: str, learn: bool) -> pa.RecordBatch:
+            keys, seen = np.unique(np.concatenate(held[kind, learn]), return_counts=True)
+            held[kind, learn] = []
             return pa.RecordBatch.from_arrays(
-                [pa.array([kind] * len(keys)), pa.array(keys.astype(np.int64)), pa.array(times.astype(np.int64))],
-                ["kind", "key", "times"],
+                [pa.array([kind] * len(keys)), pa.array(keys.astype(np.int64)), pa.array(seen * learn), pa.array(seen)],
+                ["kind", "key", "times", "seen"],
             )
 
         for batch in batches:
-            data, offsets = text_buffer(batch.column("text"))
-            for a, b in row_slices(offsets):
-                part, bounds = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
-                held["token"].append(_tokens(part, bounds)[0])
-                held["bytes"].append(_grams(part, bounds)[0])
-                for kind, arrays in held.items():
-                    if sum(map(len, arrays)) > _FLUSH:
-                        yield report(kind)
+            for learn in (True, False):
+                data, offsets = text_buffer(batch.filter(pc.equal(batch.column("learn"), learn)).column("text"))
+                for a, b in row_slices(offsets):
+                    part, bounds = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
+                    if learn:
+                        held["token", learn].append(_tokens(part, bounds)[0])
+                    held["bytes", learn].append(_grams(part, bounds)[0])
+                    for kind, arrays in held.items():
+                        if sum(map(len, arrays)) > _FLUSH:
+                            yield report(*kind)
         for kind in held:
             if held[kind]:
-                yield report(kind)
+                yield report(*kind)
 
-    return texts.select("text").mapInArrow(count, "kind string, key long, times long").groupBy("kind", "key").agg(
-        F.sum("times").alias("times")
-    )
+    counted = texts.select("text", "learn").mapInArrow(count, "kind string, key long, times long, seen long")
+    return counted.groupBy("kind", "key").agg(F.sum("times").alias("times"), F.sum("seen").alias("seen"))
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -102,12 +113,20 @@ def _kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 
 class ContextTrees:
-    """Weighted context trees; ``levels[d]`` has ``(gram, times)`` for contexts of ``d`` bytes.
+    """Weighted context trees; ``levels[i]`` has ``(gram, times)`` for contexts of ``first + i`` bytes.
 
-    A gram is the context above the byte that followed.
+    A gram is the context above the byte that followed. Trees can be built in
+    parts: ``below`` has the nodes of the last level and the log probability of
+    all decisions in longer contexts, ``above`` are the trees of shorter ones.
     """
 
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]):
+    def __init__(
+        self,
+        levels: list[tuple[np.ndarray, np.ndarray]],
+        first: int = 0,
+        below: tuple[np.ndarray, np.ndarray] | None = None,
+        above: ContextTrees | None = None,
+    ):
         keys, counts = [], []
         for grams, times in levels:
             byte, context = grams & 0xFF, grams >> 8
@@ -120,72 +139,102 @@ class ContextTrees:
             keys.append(node)
             counts.append(both.reshape(-1, 2).astype(float))
         parents = [None] + [
-            np.searchsorted(keys[d - 1], keys[d] & ((1 << (8 * d)) - 1)) for d in range(1, len(keys))
+            np.searchsorted(keys[d - 1], keys[d] & ((1 << (8 * (first + d))) - 1)) for d in range(1, len(keys))
         ]
         # From the leaves up: the probability of all decisions below a node, and the share its own rule has in it.
         last = len(keys) - 1
         total = [_kt(*c.T) for c in counts]
         own = [np.ones(len(k)) for k in keys]
         rest = [c.copy() for c in counts]
+
+        def weigh(d: int, split: np.ndarray) -> None:
+            alone = total[d]
+            total[d] = np.logaddexp(alone, split) - np.log(2)
+            own[d] = np.exp(alone - np.log(2) - total[d])
+
+        if below is not None:
+            rest[last][:] = 0
+            weigh(last, np.bincount(np.searchsorted(keys[last], below[0]), below[1], len(keys[last])))
         for d in range(last, 0, -1):
             n = len(keys[d - 1])
             for side in (0, 1):
                 rest[d - 1][:, side] -= np.bincount(parents[d], counts[d][:, side], n)
-            alone = total[d - 1]
-            split = np.bincount(parents[d], total[d], n) + _kt(*np.maximum(rest[d - 1], 0).T)
-            total[d - 1] = np.logaddexp(alone, split) - np.log(2)
-            own[d - 1] = np.exp(alone - np.log(2) - total[d - 1])
+            weigh(d - 1, np.bincount(parents[d], total[d], n) + _kt(*np.maximum(rest[d - 1], 0).T))
+        self.first, self.above, self.top = first, above, (keys[0], total[0])
         # From the root down: the chance of a one when the known context ends at a node.
         self.nodes, self.chance = [Lookup(k) for k in keys], []
         gathered, open_share = np.zeros(len(keys[0])), np.ones(len(keys[0]))
+        if above is not None:
+            at = above.nodes[-1](keys[0] & ((1 << (8 * first)) - 1))
+            gathered, open_share = above.gathered[at], above.open_share[at]
         for d, c in enumerate(counts):
             if d:
                 gathered, open_share = gathered[parents[d]], open_share[parents[d]]
             rule = (c[:, 1] + 0.5) / (c.sum(1) + 1)
-            leaf = (rest[d][:, 1] + 0.5) / (rest[d].sum(1) + 1) if d < last else rule
+            leaf = (rest[d][:, 1] + 0.5) / (rest[d].sum(1) + 1)
             self.chance.append(gathered + open_share * (own[d] * rule + (1 - own[d]) * leaf))
             gathered, open_share = gathered + open_share * own[d] * rule, open_share * (1 - own[d])
-        self.seen = Lookup(levels[-1][0])
-        self.log10 = np.append(self._byte_log10(levels[-1][0]), 0.0).astype(np.float32)
+        self.gathered, self.open_share = gathered, open_share
+
+    def _one(self, context: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """The chance of a one at each node, by the longest context known there."""
+        chance, left = np.full(len(node), 0.5), np.arange(len(node))
+        for d in reversed(range(len(self.nodes))):
+            at = self.nodes[d](((context[left] & ((1 << (8 * (self.first + d))) - 1)) << 8) | node[left])
+            chance[left[at >= 0]] = self.chance[d][at[at >= 0]]
+            left = left[at < 0]
+        if self.above is not None:
+            chance[left] = self.above._one(context[left], node[left])
+        return chance
 
-    def _byte_log10(self, grams: np.ndarray) -> np.ndarray:
+    def __call__(self, grams: np.ndarray) -> np.ndarray:
+        """Log10 probability of each gram's byte after its context."""
         grams = grams.astype(np.int64)
         byte, context, out = grams & 0xFF, grams >> 8, np.zeros(len(grams))
         for i in range(8):
-            node, one = (1 << i) | (byte >> (8 - i)), (byte >> (7 - i)) & 1
-            chance, left = np.full(len(grams), 0.5), np.arange(len(grams))
-            for d in reversed(range(len(self.nodes))):
-                at = self.nodes[d](((context[left] & ((1 << (8 * d)) - 1)) << 8) | node[left])
-                chance[left[at >= 0]] = self.chance[d][at[at >= 0]]
-                left = left[at < 0]
-            out += np.log10(np.where(one, chance, 1 - chance))
+            chance = self._one(context, (1 << i) | (byte >> (8 - i)))
+            out += np.log10(np.where((byte >> (7 - i)) & 1, chance, 1 - chance))
         return out
 
-    def __call__(self, grams: np.ndarray) -> np.ndarray:
-        """Log10 probability of each gram's byte after its context."""
-        at = self.seen(grams)
-        out = self.log10[at].astype(np.float64)
-        new = np.flatnonzero(at < 0)
-        if len(new):
-            unique, inverse = np.unique(grams[new], return_inverse=True)
-            out[new] = self._byte_log10(unique)[inverse]
-        return out
 
+def _levels(grams: np.ndarray, times: np.ndarray, depths: range) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Grams that occur, with their contexts cut to each of ``depths`` bytes, and how often they do."""
+    grams, times, levels = grams[times > 0], times[times > 0], []
+    for depth in depths:
+        short, at = np.unique(grams & ((1 << (8 * (depth + 1))) - 1), return_inverse=True)
+        levels.append((short, np.bincount(at, times, len(short))))
+    return levels
+
+
+def gram_chances(grams: DataFrame, count: int) -> DataFrame:
+    """``(key, seen, log10)``: the log10 probability of the last byte of each of ``count`` grams after the others.
+
+    ``grams`` has ``key``, ``times`` and ``seen`` as in ``corpus_counts``.
+    """
+    context = F.col("key").bitwiseAND(((1 << (8 * TOP)) - 1) << 8)
+    groups = grams.groupBy(F.pmod(F.hash(context), F.lit(1 + count // GROUP_GRAMS)))
 
-def context_trees(counts: DataFrame) -> ContextTrees:
-    """Trees from ``corpus_counts``, of contexts that make up ``CONTEXT_SHARE`` of the bytes."""
-    grams = counts.filter("kind = 'bytes'").select("key", "times")
-    total = grams.agg(F.sum("times")).first()[0] or 0
-    levels = []
-    for depth in range(DEPTH + 1):
-        own = grams.groupBy(F.col("key").bitwiseAND((1 << (8 * (depth + 1))) - 1).alias("key")).agg(
-            F.sum("times").alias("times")
-        )
-        context = F.shiftright("key", 8)
-        often = own.groupBy(context.alias("context")).agg(F.sum("times").alias("n")).filter(F.col("n") >= CONTEXT_SHARE * total)
-        found = own.join(often, context == often["context"], "left_semi").toPandas()
-        levels.append((found["key"].to_numpy(np.int64), found["times"].to_numpy(np.int64)))
-    return ContextTrees(levels)
+    def trees(group: pa.Table, above: ContextTrees | None = None) -> ContextTrees:
+        key, times = (group.column(c).to_numpy() for c in ("key", "times"))
+        return ContextTrees(_levels(key, times, range(TOP, DEPTH + 1)), TOP, above=above)
+
+    def totals(group: pa.Table) -> pa.Table:
+        node, total = trees(group).top
+        node, at = np.unique(node & ((1 << (8 * TOP)) - 1), return_inverse=True)
+        return pa.table({"node": node, "total": np.bincount(at, total, len(node)).astype(float)})
+
+    # At most 255 * 256 nodes and 256 * 256 grams.
+    below = groups.applyInArrow(totals, "node long, total double").groupBy("node").agg(F.sum("total").alias("total")).toPandas()
+    short = grams.groupBy(F.col("key").bitwiseAND((1 << (8 * TOP)) - 1).alias("key")).agg(F.sum("times").alias("times")).toPandas()
+    levels = _levels(short["key"].to_numpy(np.int64), short["times"].to_numpy(np.int64), range(TOP))
+    top = ContextTrees(levels, below=(below["node"].to_numpy(np.int64), below["total"].to_numpy(float)))
+    shared = grams.sparkSession.sparkContext.broadcast(top)
+
+    def chances(group: pa.Table) -> pa.Table:
+        key = group.column("key")
+        return pa.table({"key": key, "seen": group.column("seen"), "log10": trees(group, shared.value)(key.to_numpy())})
+
+    return groups.applyInArrow(chances, "key long, seen long, log10 double")
 
 
 def score_texts(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame:
@@ -200,19 +249,23 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame
     as empty. With no rows to learn from, every decision is even.
     """
     spark = docs.sparkSession
-    counts = saved(corpus_counts(docs.filter(learn).select(F.col(text).alias("text"))), "corpus-counts")
-    tokens = counts.filter("kind = 'token'")
-    n, distinct = tokens.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count(F.lit(1))).first()
-    often = F.col("times") >= TOKEN_SHARE * n
-    common = tokens.filter(often).select("key", "times").toPandas()
-    trees = context_trees(counts)
-    # At most 1 / TOKEN_SHARE tokens and 1 / CONTEXT_SHARE contexts of each depth.
+    texts = docs.select(F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    counts = saved(corpus_counts(texts), "corpus-counts")
+    sizes = counts.groupBy("kind").agg(F.sum("times"), F.sum("seen"), F.count(F.lit(1))).collect()
+    sizes = {kind: numbers for kind, *numbers in sizes}
+    n, _, distinct = sizes.get("token", (0, 0, 0))
+    _, all_bytes, distinct_grams = sizes.get("bytes", (0, 0, 0))
+    grams = saved(gram_chances(counts.filter("kind = 'bytes'").drop("kind"), distinct_grams), "gram-chances")
+    tokens = counts.filter("kind = 'token'").select("key", "times", F.log10(F.col("times") + 1).alias("log10"))
+    often, usual = F.col("times") >= TOKEN_SHARE * n, F.col("seen") >= GRAM_SHARE * all_bytes
+    # At most 1 / TOKEN_SHARE tokens and 1 / GRAM_SHARE runs of bytes.
+    frequent = [t.select("key", "log10").toPandas() for t in (tokens.filter(often), grams.filter(usual))]
     shared = spark.sparkContext.broadcast(
-        (Lookup(common["key"].to_numpy()), np.append(np.log10(common["times"].to_numpy() + 1.0), 0.0), trees)
+        [(Lookup(t["key"].to_numpy()), np.append(t["log10"].to_numpy(float), 0.0)) for t in frequent]
     )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, log10, trees = shared.value
+        (known, log10), (usual, chance) = shared.value
         for batch in batches:
             data, offsets = text_buffer(batch.column("text"))
             for a, b in row_slices(offsets):
@@ -220,10 +273,12 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame
                 keys, sizes = _tokens(part, bounds)
                 at = known(keys)
                 grams, lengths = _grams(part, bounds)
-                rare = np.flatnonzero(at < 0)
-                rows = np.append(np.arange(b - a), np.repeat(np.arange(b - a), sizes)[rare])
+                gram_at = usual(grams)
+                rare, odd = np.flatnonzero(at < 0), np.flatnonzero(gram_at < 0)
+                each = np.arange(b - a)
+                rows = np.concatenate([each, np.repeat(each, sizes)[rare], np.repeat(each, lengths)[odd]])
                 own = batch.slice(a, b - a)
-                count = len(rare)
+                count = len(rare) + len(odd)
                 filled = lambda values, count=count: pa.array(np.append(values, np.zeros(count, values.dtype)))
                 number = own.column("row").to_numpy()
                 docs = pa.concat_arrays([own.column("doc"), pa.nulls(count, own.column("doc").type)])
@@ -234,10 +289,10 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame
                         filled(sizes.astype(np.int64)),
                         filled(sum_by_row((at >= 0).astype(np.int64), sizes)),
                         filled(sum_by_row(log10[at], sizes)),
-                        filled(sum_by_row(trees(grams), lengths)),
+                        filled(sum_by_row(chance[gram_at], lengths)),
                         # A text's own row has a key that spreads it in the join and counts for nothing.
-                        pa.array(np.append(number * 0x9E3779B1, keys[rare].astype(np.int64))),
-                        pa.array(np.append(np.zeros(b - a, np.int64), np.ones(count, np.int64))),
+                        pa.array(np.concatenate([number * 0x9E3779B1, keys[rare].astype(np.int64), grams[odd].astype(np.int64)])),
+                        pa.array(np.repeat(np.arange(3), [b - a, len(rare), len(odd)])),
                     ],
                     ["row", "doc", "n_tokens", "n_known", "logs", "score", "key", "rare"],
                 )
@@ -251,14 +306,17 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame
         n_tokens="long", n_known="long", logs="double", score="double", key="long", rare="long",
     )
     parts = rows.mapInArrow(score, fields)
-    found = parts.join(tokens.filter(~often).select("key", "times"), "key", "left")
-    is_known = (F.col("rare") == 1) & F.col("times").isNotNull()
+    joined = tokens.filter(~often).select(F.lit(1).cast("long").alias("rare"), "key", "log10").unionByName(
+        grams.filter(~usual).select(F.lit(2).cast("long").alias("rare"), "key", "log10")
+    )
+    found = parts.join(joined, ["rare", "key"], "left")
+    from_join = lambda kind: F.coalesce(F.sum(F.when(F.col("rare") == kind, F.col("log10"))), F.lit(0.0))
     whole = found.groupBy("row").agg(
         F.first("doc", ignorenulls=True).alias("doc"),
         F.sum("n_tokens").alias("n_tokens"),
-        (F.sum("n_known") + F.count_if(is_known)).alias("n_known"),
-        (F.sum("logs") + F.coalesce(F.sum(F.when(is_known, F.log10(F.col("times") + 1))), F.lit(0.0))).alias("logs"),
-        F.sum("score").alias("score"),
+        (F.sum("n_known") + F.count_if((F.col("rare") == 1) & F.col("log10").isNotNull())).alias("n_known"),
+        (F.sum("logs") + from_join(1)).alias("logs"),
+        (F.sum("score") + from_join(2)).alias("score"),
     )
     return whole.select(
         "doc",

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -178,6 +179,26 @@ def test_language_model_scores(spark):
         assert math.isclose((10.0 ** trees(every)).sum(), 1, rel_tol=1e-4)
 
 
+@pytest.mark.parametrize("share", [1e-7, 0.01, 2])
+def test_rare_contexts_count_as_frequent_ones_do(spark, monkeypatch, share):
+    """Frequent runs of bytes are looked up and rare ones joined; the scores are those of whole trees."""
+    monkeypatch.setattr(language_model, "GRAM_SHARE", share)
+    monkeypatch.setattr(language_model, "GROUP_GRAMS", 50)
+    # Made-up texts: one word fills nearly all of them.
+    texts = ["aaaa " * 3000, "the cat sat on the mat", "a quick brown fox", "the cat ran", "zq\u00e9 the", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc.doc_id: r.score for r in language_model.score_texts(docs, docs.doc_id < 3).collect()}
+
+    def grams(part):
+        data = [np.frombuffer(t.encode(), np.uint8) for t in part]
+        return language_model._grams(np.concatenate(data), np.cumsum([0, *map(len, data)]))[0].astype(np.int64)
+
+    keys, times = np.unique(grams(texts[:3]), return_counts=True)
+    trees = language_model.ContextTrees(language_model._levels(keys, times, range(language_model.DEPTH + 1)))
+    for i, text in enumerate(texts):
+        assert math.isclose(found[i], trees(grams([text])).sum(), rel_tol=1e-7)
+
+
 def test_personal_data_of_rows(spark):
     # The address is made up.
     docs = spark.createDataFrame([(1, "é a.b@mail.example.com"), (2, None), (3, "plain")], "doc_id long, text string")
