@@ -120,3 +120,17 @@ def test_constant_column_does_not_stop_the_clusters(spark):
     labelled, _ = retail.kmeans_segments(z, k=3, starts=5)
     found = labelled.toPandas()
     assert found.groupby(found.customer_id // 10).cluster.nunique().tolist() == [1, 1, 1] and found.cluster.nunique() == 3
+
+
+def test_copies_meet_before_they_are_counted(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(retail, "COUNTED_LINES", 10)
+    # Made-up lines: number i occurs i % 4 times, with a null and a negative zero among them.
+    lines = [(f"A{i // 3}", f"P{i}", i, -0.0 if j else 0.0, None) for i in range(30) for j in range(i % 4)]
+    raw = spark.createDataFrame(lines, "InvoiceNo string, StockCode string, Quantity int, UnitPrice double, CustomerID double")
+    raw.repartition(5).write.parquet(f"{tmp_path}/invoice_lines.parquet")
+    found = retail.invoice_duplicate_rows(spark, str(tmp_path))
+    found.explain()
+    # Plans are printed from the result down to the files.
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange") :]
+    assert {(r.StockCode, r.copies, r.extra) for r in found.collect()} == {(f"P{i}", i % 4, i % 4 - 1) for i in range(30) if i % 4 > 1}
