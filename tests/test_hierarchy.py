@@ -125,3 +125,21 @@ def test_components_of_chains_stars_and_loops(spark, monkeypatch):
     root = dict(zip(found.node, found.root))
     for part in (order[:250], order[250:350], *[[x] for x in order[350:]]):
         assert {root[int(x)] for x in part} == {int(min(part))}
+
+
+def test_loops_send_no_joined_table_through_the_driver(spark, monkeypatch):
+    from casebook.operators import graph
+
+    plans = []
+
+    def saved(df, name, write=graph.saved):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, name)
+
+    monkeypatch.setattr(graph, "saved", saved)
+    monkeypatch.setattr(hierarchy, "saved", saved)
+    rows = _points(spark, np.random.default_rng(3).normal(0, 1, (90, 3)))
+    tree = hierarchy.spanning_tree(rows, "id", COLUMNS, 40)
+    found = graph.components(rows.select(rows.id.alias("node")), tree).toPandas()
+    assert set(found.root) == {0}
+    assert any("SortMergeJoin" in p for p in plans) and not any("Broadcast" in p for p in plans)
